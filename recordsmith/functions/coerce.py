@@ -1,9 +1,9 @@
 """Column conversions from a parsed JSON value (a VARIANT column) to a typed Spark column.
 
-Each converter takes the value ``v``, which is known to be present (not absent and not JSON
-null), and returns ``(value, error)``: the typed value, and an error struct that is null when
-the conversion succeeded. Everything is a built-in Spark expression, so conversions run inside
-whole-stage code generation and work unchanged in lambdas over list elements.
+Each converter takes a present value ``v`` (not absent and not JSON null) and its kind ``k``
+(from ``schema_of_variant``) and returns the typed value, or null when the value cannot be
+converted. Everything is a built-in Spark expression, so conversions run inside whole-stage
+code generation and work unchanged in lambdas over list elements.
 """
 
 from __future__ import annotations
@@ -67,65 +67,60 @@ def strip_ws(s: Column) -> Column:
     return F.regexp_replace(s, r"(?U)^\s+|\s+$", "")
 
 
-def _snippet(v: Column, expected: str) -> Column:
+def snippet(v: Column, expected: str) -> Column:
+    """Error detail: the expected type and the first 50 characters of the value."""
     return F.concat(F.lit(f"expected {expected}, got '"), F.substring(as_text(v), 1, 50), F.lit("'"))
 
 
-def _bad_unless(value: Column, v: Column, path: Column, expected: str) -> tuple[Column, Column]:
-    return value, F.when(value.isNull(), error(BAD_VALUE, path, _snippet(v, expected)))
-
-
 def _finite(x: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
-def to_integer(v: Column, path: Column) -> tuple[Column, Column]:
+# Each converter below maps a present JSON value ``v`` (with its kind ``k``) to a typed value,
+# or to null when the value cannot be converted; a null result for a present value is a
+# BAD_VALUE failure. Converters that never fail return a non-null value for every present value.
+
+
+def to_integer(v: Column, k: Column) -> Column:
     """Numbers truncate toward zero, booleans give 1 or 0, text must be an integer after trimming."""
-    k = kind(v)
     text = strip_ws(as_text(v))
-    value = (
+    return (
         F.when(k.rlike(NUMBER_KIND) | (k == "BOOLEAN"), F.try_variant_get(v, "$", "bigint"))
         .when((k == "STRING") & text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
     )
-    return _bad_unless(value, v, path, "INTEGER")
 
 
-def to_float(v: Column, path: Column, target: str = "double") -> tuple[Column, Column]:
+def to_float(v: Column, k: Column, target: str = "double") -> Column:
     """Finite numbers, booleans and numeric text."""
-    k = kind(v)
     text = strip_ws(as_text(v))
     raw = (
         F.when(k.rlike(NUMBER_KIND) | (k == "BOOLEAN"), F.try_variant_get(v, "$", target))
         .when((k == "STRING") & text.rlike(FLOAT_TEXT), text.try_cast(target))
     )
-    value = _finite(raw) if target == "double" else raw
-    return _bad_unless(value, v, path, "FLOAT" if target == "double" else "NUMERIC")
+    return _finite(raw) if target == "double" else raw
 
 
-def to_boolean_strict(v: Column, path: Column) -> tuple[Column, Column]:
+def to_boolean_strict(v: Column, k: Column) -> Column:
     """A boolean, or the text true/false in any case without trimming; anything else is rejected."""
-    k = kind(v)
     low = F.lower(as_text(v))
-    value = (
+    return (
         F.when(k == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
         .when((k == "STRING") & low.isin("true", "false"), low == "true")
     )
-    return _bad_unless(value, v, path, "BOOLEAN")
 
 
-def to_boolean_lenient(v: Column, path: Column) -> tuple[Column, Column]:
+def to_boolean_lenient(v: Column, k: Column) -> Column:
     """True for boolean true or the text true in any case, false for anything else; never rejects."""
-    k = kind(v)
-    value = (
+    return (
         F.when(k == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
         .when(k == "STRING", F.lower(as_text(v)) == "true")
         .otherwise(F.lit(False))
     )
-    return value, no_error()
 
 
-def to_string(v: Column, path: Column) -> tuple[Column, Column]:
-    return as_text(v), no_error()
+def to_string(v: Column, k: Column) -> Column:
+    """Any value as text; objects and lists become their JSON text. Never rejects."""
+    return as_text(v)
 
 
 def ntz_as_utc(ntz: Column) -> Column:
@@ -149,25 +144,20 @@ def epoch_to_timestamp(seconds: Column) -> Column:
     )
 
 
-def to_timestamp(v: Column, path: Column, datetime_text: str) -> tuple[Column, Column]:
+def to_timestamp(v: Column, k: Column, datetime_text: str) -> Column:
     """Numbers are epoch seconds in UTC; text is a date-time of the rule's shape, taken as UTC."""
-    k = kind(v)
-    text = as_text(v)
-    value = (
+    return (
         F.when(k.rlike(NUMBER_KIND), epoch_to_timestamp(F.try_variant_get(v, "$", "decimal(38,6)")))
-        .when(k == "STRING", ntz_as_utc(text_to_ntz(text, datetime_text)))
+        .when(k == "STRING", ntz_as_utc(text_to_ntz(as_text(v), datetime_text)))
     )
-    return _bad_unless(value, v, path, "TIMESTAMP")
 
 
-def to_datetime(v: Column, path: Column, datetime_text: str) -> tuple[Column, Column]:
+def to_datetime(v: Column, k: Column, datetime_text: str) -> Column:
     """Text of the rule's date-time shape that is a real calendar time; anything else is rejected."""
-    value = F.when(kind(v) == "STRING", text_to_ntz(as_text(v), datetime_text))
-    return _bad_unless(value, v, path, "DATETIME")
+    return F.when(k == "STRING", text_to_ntz(as_text(v), datetime_text))
 
 
-def to_date(v: Column, path: Column) -> tuple[Column, Column]:
+def to_date(v: Column, k: Column) -> Column:
     """Text year-month-day (1 or 2 digit month and day) naming a real calendar day."""
     text = as_text(v)
-    value = F.when((kind(v) == "STRING") & text.rlike(DATE_TEXT), text.try_cast("date"))
-    return _bad_unless(value, v, path, "DATE")
+    return F.when((k == "STRING") & text.rlike(DATE_TEXT), text.try_cast("date"))

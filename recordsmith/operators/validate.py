@@ -46,66 +46,95 @@ def _child_path(path: Column, name: str) -> Column:
     return F.concat(path, F.lit("." + name))
 
 
-def _scalar(f: Field, v: Column, path: Column, rules: Rules) -> tuple[Column, Column]:
+def _scalar_value(f: Field, v: Column, k: Column, rules: Rules) -> Column:
+    """Typed value of a present scalar; null means the value cannot be converted."""
     t = f.type
     if t == "INTEGER":
-        return C.to_integer(v, path)
+        return C.to_integer(v, k)
     if t == "FLOAT":
-        return C.to_float(v, path)
+        return C.to_float(v, k)
     if t == "NUMERIC":
-        return C.to_float(v, path, target="decimal(38,9)")
+        return C.to_float(v, k, target="decimal(38,9)")
     if t == "BOOLEAN":
-        return C.to_boolean_lenient(v, path) if rules.lenient_boolean else C.to_boolean_strict(v, path)
+        return C.to_boolean_lenient(v, k) if rules.lenient_boolean else C.to_boolean_strict(v, k)
     if t == "TIMESTAMP":
-        return C.to_timestamp(v, path, rules.datetime_text)
+        return C.to_timestamp(v, k, rules.datetime_text)
     if t == "DATETIME":
-        return C.to_datetime(v, path, rules.datetime_text)
+        return C.to_datetime(v, k, rules.datetime_text)
     if t == "DATE":
-        return C.to_date(v, path)
+        return C.to_date(v, k)
     # STRING, and any unrecognised type name, keep the value as text.
-    return C.to_string(v, path)
+    return C.to_string(v, k)
 
 
-def _record(f: Field, v: Column, path: Column, rules: Rules) -> tuple[Column, Column]:
-    obj = C.is_object(v)
-    values, errors = [], []
-    for child in f.fields:
-        cv = F.try_variant_get(v, R.variant_path(child.name), "variant")
-        val, err = convert(child, cv, _child_path(path, child.name), rules)
-        values.append(val.alias(child.name))
-        errors.append(err)
-    value = F.when(obj, F.struct(*values))
-    err = F.when(~obj, C.error(C.EXPECTED_RECORD, path, F.concat(F.lit("got "), C.kind(v)))).otherwise(
-        F.coalesce(*errors) if errors else C.no_error()
-    )
-    return value, err
+def _present(v: Column) -> Column:
+    return v.isNotNull() & ~F.is_variant_null(v)
+
+
+def _with_mode(f: Field, v: Column, path: Column, err: Column) -> Column:
+    """Apply the field's mode: an absent or null required field fails, an optional one is fine."""
+    if f.required:
+        return F.when(~_present(v), C.error(C.MISSING_REQUIRED, path)).otherwise(err)
+    return F.when(_present(v), err)
+
 
+def _scalar_error(f: Field, v: Column, value: Column, path: Column) -> Column:
+    return F.when(value.isNull(), C.error(C.BAD_VALUE, path, C.snippet(v, f.type)))
 
-def _element(f: Field, x: Column, path: Column, rules: Rules) -> tuple[Column, Column]:
-    if f.is_record:
-        # A null element is not an object either, so it is rejected as a record.
-        return _record(f, x, path, rules)
-    val, err = _scalar(f, x, path, rules)
-    null = F.is_variant_null(x)
-    return F.when(~null, val), F.when(~null, err)
+
+def _record_error(v: Column, k: Column, path: Column, child_errors: list[Column]) -> Column:
+    obj = F.coalesce(k.startswith("OBJECT"), F.lit(False))
+    return F.when(~obj, C.error(C.EXPECTED_RECORD, path, F.concat(F.lit("got "), F.coalesce(k, F.lit("null"))))).otherwise(
+        F.coalesce(*child_errors) if child_errors else C.no_error())
+
+
+# ---- inline conversion, used inside list lambdas where columns cannot be staged
+
+
+def _inline(f: Field, v: Column, path: Column, rules: Rules, element: bool = False) -> tuple[Column, Column]:
+    """Typed value and first error for a value ``v`` (SQL null when absent), as nested expressions."""
+    k = C.kind(v)
+    present = _present(v)
+    if f.repeated and not element:
+        val, err = _list(f, v, k, path, rules)
+    elif f.is_record:
+        obj = F.coalesce(k.startswith("OBJECT"), F.lit(False))
+        values, errors = [], []
+        for child in f.fields:
+            cv = F.try_variant_get(v, R.variant_path(child.name), "variant")
+            cval, cerr = _inline(child, cv, _child_path(path, child.name), rules)
+            values.append(cval.alias(child.name))
+            errors.append(cerr)
+        val = F.when(obj, F.struct(*values))
+        err = _record_error(v, k, path, errors)
+        if element:
+            # A null list element is not an object either, so it fails as a record.
+            return val, err
+    else:
+        val = F.when(present, _scalar_value(f, v, k, rules)).cast(f.element_type())
+        err = _scalar_error(f, v, val, path)
+        if element:
+            # Null elements of a scalar list are kept as nulls.
+            return val, F.when(present, err)
+    return F.when(present, val), _with_mode(f, v, path, err)
 
 
-def _list(f: Field, v: Column, path: Column, rules: Rules) -> tuple[Column, Column]:
+def _list(f: Field, v: Column, k: Column, path: Column, rules: Rules) -> tuple[Column, Column]:
+    """A REPEATED field: convert every element, report the first failing element by index."""
     items = F.try_variant_get(v, "$", "array<variant>")
 
     def pair(x: Column, i: Column) -> Column:
         p = F.concat(path, F.lit("["), i.cast("string"), F.lit("]"))
-        val, err = _element(f, x, p, rules)
+        val, err = _inline(f, x, p, rules, element=True)
         return F.struct(val.alias("v"), err.alias("e"))
 
     pairs = F.transform(items, pair)
     values = F.transform(pairs, lambda p: p["v"])
     first_error = F.get(F.filter(pairs, lambda p: p["e"].isNotNull()), 0)["e"]
-    expected = C.error(C.EXPECTED_LIST, path, F.concat(F.lit("got "), C.kind(v)))
+    expected = C.error(C.EXPECTED_LIST, path, F.concat(F.lit("got "), F.coalesce(k, F.lit("null"))))
     if f.name in rules.split_fields and f.type == "STRING":
-        is_text = C.kind(v) == "STRING"
-        parts = F.transform(F.split(C.as_text(v), ","), C.strip_ws)
-        split = F.filter(parts, lambda s: s != "")
+        is_text = k == "STRING"
+        split = F.filter(F.transform(F.split(C.as_text(v), ","), C.strip_ws), lambda s: s != "")
         value = F.when(items.isNotNull(), values).when(is_text, split)
         err = F.when(items.isNotNull(), first_error).when(is_text, C.no_error()).otherwise(expected)
         return value, err
@@ -114,21 +143,47 @@ def _list(f: Field, v: Column, path: Column, rules: Rules) -> tuple[Column, Colu
 
 def convert(f: Field, v: Column, path: Column, rules: Rules) -> tuple[Column, Column]:
     """Typed value and first error for one field whose JSON value is ``v`` (SQL null when absent)."""
-    missing = v.isNull() | F.is_variant_null(v)
+    return _inline(f, v, path, rules)
+
+
+# ---- staged conversion of the fields outside lists
+
+
+class _Staging:
+    """Numbers the fields reachable without entering a list and names their staged columns."""
+
+    def __init__(self, fields: tuple[Field, ...]):
+        self.nodes: list[tuple[int, Field, tuple[str, ...]]] = []
+        self._walk(fields, ())
+
+    def _walk(self, fields: tuple[Field, ...], prefix: tuple[str, ...]) -> None:
+        for f in fields:
+            names = prefix + (f.name,)
+            self.nodes.append((len(self.nodes), f, names))
+            if f.is_record and not f.repeated:
+                self._walk(f.fields, names)
+
+    def index(self, names: tuple[str, ...]) -> int:
+        return next(i for i, _, n in self.nodes if n == names)
+
+
+def _staged_field(st: _Staging, f: Field, names: tuple[str, ...]) -> tuple[Column, Column]:
+    """Value and error of a field from its staged columns (__v, __k and, for leaves, __x)."""
+    i = st.index(names)
+    v, k = F.col(f"__v{i}"), F.col(f"__k{i}")
+    path = F.lit(".".join(names))
+    if f.is_record and not f.repeated:
+        values, errors = [], []
+        for child in f.fields:
+            cval, cerr = _staged_field(st, child, names + (child.name,))
+            values.append(cval.alias(child.name))
+            errors.append(cerr)
+        obj = F.coalesce(k.startswith("OBJECT"), F.lit(False))
+        return F.when(_present(v) & obj, F.struct(*values)), _with_mode(f, v, path, _record_error(v, k, path, errors))
+    x = F.col(f"__x{i}")
     if f.repeated:
-        val, err = _list(f, v, path, rules)
-    elif f.is_record:
-        val, err = _record(f, v, path, rules)
-    else:
-        val, err = _scalar(f, v, path, rules)
-    if f.required:
-        err = F.when(missing, C.error(C.MISSING_REQUIRED, path)).otherwise(err)
-    else:
-        err = F.when(~missing, err)
-    value = F.when(~missing, val)
-    if not (f.repeated or f.is_record):
-        value = value.cast(f.data_type())
-    return value, err
+        return x["v"], _with_mode(f, v, path, x["e"])
+    return x, _with_mode(f, v, path, _scalar_error(f, v, x, path))
 
 
 def conform(
@@ -138,7 +193,11 @@ def conform(
     text_col: str = "value",
     binary: bool = False,
 ) -> DataFrame:
-    """Validate the raw records in ``text_col`` (UTF-8 bytes when ``binary``) against ``fields``."""
+    """Validate the raw records in ``text_col`` (UTF-8 bytes when ``binary``) against ``fields``.
+
+    The work is split into projections so that each field's JSON value is extracted once, its
+    kind computed once and its conversion done once; error checks then read those columns.
+    """
     raw = F.col(text_col)
     if binary:
         encoded, text = R.decode_utf8(raw)
@@ -148,6 +207,7 @@ def conform(
     obj = C.is_object(document)
     if rules.unwrap_body:
         document = F.when(obj, R.unwrap_body(document))
+    keep = list(df.columns)
     staged = df.select(
         "*",
         encoded.alias("__encoded"),
@@ -156,25 +216,39 @@ def conform(
         document.alias("__doc"),
         R.error_id(raw).alias("error_id"),
     )
-    # One column per top-level field, so nested conversions read an attribute, not the document.
-    tops = [F.try_variant_get(F.col("__doc"), R.variant_path(f.name), "variant").alias(f"__f{i}")
-            for i, f in enumerate(fields)]
-    staged = staged.select("*", *tops)
+    st = _Staging(fields)
+    doc = F.col("__doc")
+    base = keep + ["error_id", "__encoded", "__parsed", "__object"]
+    vs = [F.try_variant_get(doc, R.variant_path(*names), "variant").alias(f"__v{i}") for i, _, names in st.nodes]
+    staged = staged.select(*base, F.schema_of_variant(doc).alias("__kdoc"), *vs)
+    ks = [C.kind(F.col(f"__v{i}")).alias(f"__k{i}") for i, _, _ in st.nodes]
+    staged = staged.select("*", *ks)
+    xs = []
+    for i, f, names in st.nodes:
+        v, k = F.col(f"__v{i}"), F.col(f"__k{i}")
+        if f.repeated:
+            val, err = _list(f, v, k, F.lit(".".join(names)), rules)
+            xs.append(F.struct(val.alias("v"), err.alias("e")).alias(f"__x{i}"))
+        elif not f.is_record:
+            xs.append(F.when(_present(v), _scalar_value(f, v, k, rules)).cast(f.data_type()).alias(f"__x{i}"))
+    staged = staged.select("*", *xs)
     values, errors = [], []
-    for i, f in enumerate(fields):
-        val, err = convert(f, F.col(f"__f{i}"), F.lit(f.name), rules)
+    for f in fields:
+        val, err = _staged_field(st, f, (f.name,))
         values.append(val.alias(f.name))
         errors.append(err)
     root_error = (
         F.when(~F.col("__encoded"), C.error(C.BAD_ENCODING, F.lit(None)))
         .when(~F.col("__parsed"), C.error(C.MALFORMED_JSON, F.lit(None)))
-        .when(~F.col("__object"), C.error(C.NOT_AN_OBJECT, F.lit(None), F.concat(F.lit("got "), C.kind(F.col("__doc")))))
+        .when(~F.col("__object"), C.error(C.NOT_AN_OBJECT, F.lit(None),
+                                          F.concat(F.lit("got "), F.col("__kdoc"))))
     )
-    err = F.coalesce(root_error, *errors)
-    keep = [c for c in df.columns]
-    out = staged.select(*keep, "error_id", err.alias("error"), F.struct(*values).alias("__rec"))
-    record = F.when(F.col("error").isNull(), F.col("__rec"))
-    return out.select(*keep, "error_id", "error", record.alias("record"))
+    error = F.coalesce(root_error, *errors)
+    result = F.struct(error.alias("error"), F.when(error.isNull(), F.struct(*values)).alias("record"))
+    # Emitting the result through a generator keeps filters on it (valid or rejected rows) from
+    # being pushed below it, where they would repeat the whole validation inside the filter.
+    out = staged.select(*keep, "error_id", F.explode(F.array(result)).alias("__out"))
+    return out.select(*keep, "error_id", F.col("__out.error").alias("error"), F.col("__out.record").alias("record"))
 
 
 def valid_rows(conformed: DataFrame, *carry: str) -> DataFrame:

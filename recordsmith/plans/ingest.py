@@ -129,15 +129,15 @@ def coerce_boolean_lenient(spark: SparkSession, base: str) -> DataFrame:
     docs = _object_documents(spark, base)
     attrs = F.try_variant_get(F.col("doc"), "$.attributes", "variant")
     v = F.try_variant_get(F.col("doc"), "$.attributes.RestaurantsTakeOut", "variant")
-    null = F.is_variant_null(F.col("v"))
-    path = F.lit("attributes.RestaurantsTakeOut")
-    strict, strict_err = C.to_boolean_strict(F.col("v"), path)
-    lenient, _ = C.to_boolean_lenient(F.col("v"), path)
-    held = docs.where(C.is_object(attrs)).select("source_file", "line_no", v.alias("v")).where(F.col("v").isNotNull())
+    held = (docs.where(C.is_object(attrs)).select("source_file", "line_no", v.alias("v"))
+            .where(F.col("v").isNotNull()).select("*", C.kind(F.col("v")).alias("k")))
+    value, k = F.col("v"), F.col("k")
+    null = F.is_variant_null(value)
+    strict = F.when(~null, C.to_boolean_strict(value, k))
     return held.select(
         "source_file",
         "line_no",
-        F.when(~null, strict).alias("strict"),
-        (~null & strict_err.isNotNull()).alias("strict_rejected"),
-        F.when(~null, lenient).alias("lenient"),
+        strict.alias("strict"),
+        (~null & strict.isNull()).alias("strict_rejected"),
+        F.when(~null, C.to_boolean_lenient(value, k)).alias("lenient"),
     )
