@@ -287,3 +287,9 @@ def error_table_rows(conformed: DataFrame, raw_col: str = "value", binary: bool
         F.col("error.path").alias("field_path"),
         raw_text.alias("raw"),
     )
+
+
+def outcome_rows(conformed: DataFrame, *carry: str) -> DataFrame:
+    """Every record: carry columns, the typed fields (null when rejected), error_code and field_path."""
+    return conformed.select(*carry, "record.*", F.col("error.code").alias("error_code"),
+                            F.col("error.path").alias("field_path"))

@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from recordsmith.functions import coerce as C
 from recordsmith.functions import records as R
-from recordsmith.operators.validate import BATCH, conform, rejected_rows
+from recordsmith.operators import current
+from recordsmith.operators.validate import BATCH, conform, rejected_rows, valid_rows
 from recordsmith.plans.jobs import Destination, batch_ingest, error_schema
 from recordsmith.plans.schema import flatten, load_schema_table, schema_for, to_struct
 from recordsmith.session import prepare, run_dir
@@ -141,3 +142,32 @@ def coerce_boolean_lenient(spark: SparkSession, base: str) -> DataFrame:
         (~null & strict.isNull()).alias("strict_rejected"),
         F.when(~null, C.to_boolean_lenient(value, k)).alias("lenient"),
     )
+
+
+SNAPSHOT_COLUMNS = ["business_id", "name", "city", "state", "stars", "review_count", "is_open", "categories"]
+
+
+def _new_business_rows(spark: SparkSession, base: str) -> tuple[DataFrame, list[str]]:
+    fields = business_fields(spark, base)
+    valid = valid_rows(conformed_business_lines(spark, base), "source_file", "line_no")
+    return valid, [f.name for f in fields]
+
+
+def business_current_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Upsert a delivery's valid businesses into the loaded table as one current row per id.
+
+    The snapshot replaces the previous one atomically, as a new version of the table.
+    """
+    new_rows, _ = _new_business_rows(spark, base)
+    history = tables.read_input(spark, base, "business_history")
+    snapshot = current.business_snapshot(new_rows, history, SNAPSHOT_COLUMNS)
+    path = f"{run_dir(spark, 'business_current')}/business"
+    tables.replace_snapshot(snapshot, path)
+    return tables.read_snapshot(spark, path).select("business_id", "source", *SNAPSHOT_COLUMNS[1:])
+
+
+def delivery_change_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Classify each business id of a delivery as new, changed or unchanged against the loaded table."""
+    new_rows, columns = _new_business_rows(spark, base)
+    history = tables.read_input(spark, base, "business_history").select(*columns)
+    return current.delivery_changes(new_rows, history, columns)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordsmith.operators import sessions
+from recordsmith.operators import current, reports, sessions, sketches
 from recordsmith.plans.ingest import review_fields
 from recordsmith.plans.jobs import Destination
 from recordsmith.session import prepare, run_dir
@@ -184,3 +184,53 @@ def live_valid_table(spark: SparkSession, base: str, dedup: bool) -> DataFrame:
 def user_review_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Per reviewer, live review sessions separated by 30 minutes or more without a review."""
     return sessions.sessionize(live_valid_table(spark, base, dedup=True), "user_id", "date", gap_minutes=30)
+
+
+def _history_reviews(spark: SparkSession, base: str) -> DataFrame:
+    return tables.read_input(spark, base, "review_history")
+
+
+def report_history_plus_live(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly reviews from loaded history and from every valid live delivery, with the mean rating."""
+    cols = _review_columns(spark, base)
+    hist = _history_reviews(spark, base).select(*cols, F.lit(True).alias("is_history"))
+    live_rows = live_valid_table(spark, base, dedup=False).select(*cols, F.lit(False).alias("is_history"))
+    both = hist.unionByName(live_rows)
+    return both.groupBy(reports.month_of(F.col("date")).alias("month")).agg(
+        F.count(F.when(F.col("is_history"), 1)).alias("history_rows"),
+        F.count(F.when(~F.col("is_history"), 1)).alias("live_rows"),
+        F.avg("stars").alias("avg_stars"),
+    )
+
+
+def approx_monthly_active_users(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct reviewers per month over loaded history and every valid live delivery."""
+    cols = ["user_id", "date"]
+    both = _history_reviews(spark, base).select(*cols).unionByName(
+        live_valid_table(spark, base, dedup=False).select(*cols))
+    return sketches.approx_monthly_users(both)
+
+
+REVIEW_MERGE_BUCKETS = 64
+
+
+def review_upsert_from_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Merge live valid reviews into the deduplicated review table by review id, micro-batch by micro-batch.
+
+    The table starts as the current rows of the loaded history. It is split into hash buckets of
+    review id, and each micro-batch rewrites only the buckets its reviews fall in.
+    """
+    cols = _review_columns(spark, base)
+    root = run_dir(spark, "review_upsert")
+    table = f"{root}/review_current"
+    start = current.review_candidates(current.review_current(_history_reviews(spark, base), cols), cols, "history")
+    tables.write_keyed(start, table, "review_id", REVIEW_MERGE_BUCKETS)
+    stream.stream_merge(
+        spark, _messages_stream(spark, base), review_fields(spark, base), table, "review_id",
+        REVIEW_MERGE_BUCKETS,
+        to_candidates=lambda rows: current.review_candidates(rows, cols, "live"),
+        resolve=lambda rows: current.resolve_reviews(rows, cols),
+        checkpoint=f"{root}/checkpoint",
+    )
+    return spark.read.parquet(table).select(
+        "review_id", "origin", "stars", "date", "text", "business_id", "user_id")

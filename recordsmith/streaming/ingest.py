@@ -79,3 +79,32 @@ def stream_errors(messages: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
     c = validated_messages(messages, fields)
     return c.where(F.col("error").isNotNull()).select(
         "message_id", "publish_time", F.col("error.code").alias("error_code"), F.col("error.path").alias("field_path"))
+
+
+def stream_merge(
+    spark: SparkSession,
+    messages: DataFrame,
+    fields: tuple[Field, ...],
+    table: str,
+    key: str,
+    buckets: int,
+    to_candidates,
+    resolve,
+    checkpoint: str,
+    run: bool = True,
+) -> StreamingQuery | None:
+    """Merge the valid rows of each micro-batch into a keyed table by ``key`` (update or insert).
+
+    ``to_candidates`` shapes a batch's valid rows like the table's rows; ``resolve`` picks one
+    row per key and must be idempotent, so replaying a batch after a failure changes nothing.
+    """
+    prepare(spark)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = to_candidates(valid_rows(validated_messages(batch, fields), *CARRY))
+        tables.merge_keyed(spark, table, resolve(rows), key, buckets, resolve)
+
+    writer = messages.writeStream.foreachBatch(merge_batch)
+    if not run:
+        return writer.option("checkpointLocation", checkpoint).start()
+    return sinks.run_until_caught_up(writer, checkpoint)
