@@ -24,15 +24,24 @@ def error_id(raw: Column) -> Column:
     return F.xxhash64(raw).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
 
 
-def parse_strict(text: Column) -> tuple[Column, Column]:
-    """Return (parsed, document): parsed is true when text is exactly one JSON value."""
+def parse_wrapped(text: Column) -> tuple[Column, Column]:
+    """Return (hash, wrapped): the text's hash and the parse of ``[<text>,<hash>]``."""
     h = text_hash(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), h.cast("string"), F.lit("]")))
+    return h, F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), h.cast("string"), F.lit("]")))
+
+
+def unwrap_parsed(h: Column, wrapped: Column) -> tuple[Column, Column]:
+    """Return (parsed, document) from ``parse_wrapped``: parsed is true when the text was one JSON value."""
     parsed = F.coalesce(F.try_variant_get(wrapped, "$[1]", "bigint") == h, F.lit(False))
     document = F.when(parsed, F.try_variant_get(wrapped, "$[0]", "variant"))
     return parsed, document
 
 
+def parse_strict(text: Column) -> tuple[Column, Column]:
+    """Return (parsed, document): parsed is true when text is exactly one JSON value."""
+    return unwrap_parsed(*parse_wrapped(text))
+
+
 def unwrap_body(document: Column, key: str = "body") -> Column:
     """If the object holds an object under ``key``, that object replaces it, once."""
     body = F.try_variant_get(document, f"$.{key}", "variant")

@@ -203,19 +203,16 @@ def conform(
         encoded, text = R.decode_utf8(raw)
     else:
         encoded, text = F.lit(True), raw
-    parsed, document = R.parse_strict(text)
-    obj = C.is_object(document)
-    if rules.unwrap_body:
-        document = F.when(obj, R.unwrap_body(document))
     keep = list(df.columns)
-    staged = df.select(
-        "*",
-        encoded.alias("__encoded"),
-        parsed.alias("__parsed"),
-        obj.alias("__object"),
-        document.alias("__doc"),
-        R.error_id(raw).alias("error_id"),
-    )
+    # The parse gets a projection of its own, so each record is parsed exactly once.
+    h, wrapped = R.parse_wrapped(text)
+    staged = df.select("*", encoded.alias("__encoded"), h.alias("__hash"), wrapped.alias("__wrapped"),
+                       R.error_id(raw).alias("error_id"))
+    parsed, document = R.unwrap_parsed(F.col("__hash"), F.col("__wrapped"))
+    staged = staged.select(*keep, "__encoded", "error_id", parsed.alias("__parsed"), document.alias("__doc0"))
+    obj = C.is_object(F.col("__doc0"))
+    document = F.when(obj, R.unwrap_body(F.col("__doc0"))) if rules.unwrap_body else F.col("__doc0")
+    staged = staged.select(*keep, "__encoded", "error_id", "__parsed", obj.alias("__object"), document.alias("__doc"))
     st = _Staging(fields)
     doc = F.col("__doc")
     base = keep + ["error_id", "__encoded", "__parsed", "__object"]
