@@ -41,6 +41,22 @@ def live_valid_rows(messages: DataFrame, fields: tuple[Field, ...], dedup: bool
     return valid_rows(validated_messages(messages, fields), *CARRY)
 
 
+def batch_writer(fields: tuple[Field, ...], dest: Destination, checkpoint: str, rules: Rules = STREAM):
+    """The foreachBatch function of the ingest: validate once, write both tables as the batch's partition."""
+    tag = sinks.stream_tag(checkpoint)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        conformed = validated_messages(batch, fields, rules).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            key = sinks.batch_key(tag, batch_id)
+            tables.write_batch(valid_rows(conformed, *CARRY), dest.table, key)
+            tables.write_batch(error_table_rows(conformed, "data", binary=True), dest.error_table, key)
+        finally:
+            conformed.unpersist()
+
+    return write_batch
+
+
 def stream_ingest(
     spark: SparkSession,
     messages: DataFrame,
@@ -57,18 +73,7 @@ def stream_ingest(
     provision_destination(spark, fields, dest, leading=CARRY_FIELDS)
     if dedup:
         messages = messages.dropDuplicates(["message_id"])
-    tag = sinks.stream_tag(checkpoint)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        conformed = validated_messages(batch, fields, rules).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            key = sinks.batch_key(tag, batch_id)
-            tables.write_batch(valid_rows(conformed, *CARRY), dest.table, key)
-            tables.write_batch(error_table_rows(conformed, "data", binary=True), dest.error_table, key)
-        finally:
-            conformed.unpersist()
-
-    writer = messages.writeStream.foreachBatch(write_batch)
+    writer = messages.writeStream.foreachBatch(batch_writer(fields, dest, checkpoint, rules))
     if not run:
         return writer.option("checkpointLocation", checkpoint).start()
     return sinks.run_until_caught_up(writer, checkpoint)
