@@ -1,4 +1,4 @@
-"""Parsing raw record text into a VARIANT, with strict JSON rules.
+"""Parsing raw record text into a VARIANT, with strict JSON rules, as SQL expressions.
 
 Spark's JSON parser stops at the end of the first value and ignores what follows, so
 ``{"a":1} x`` would parse. To reject trailing text, the record is parsed inside a list
@@ -15,43 +15,37 @@ from pyspark.sql import functions as F
 from recordsmith.functions import coerce as C
 
 
-def text_hash(text: Column) -> Column:
-    return F.xxhash64(text)
+def error_id(raw: str) -> str:
+    """A non-negative 64-bit id that depends only on the raw text (or bytes)."""
+    return f"(xxhash64({raw}) & 9223372036854775807)"
 
 
-def error_id(raw: Column) -> Column:
-    """A non-negative 64-bit id that depends only on the raw text (or bytes)."""
-    return F.xxhash64(raw).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+def text_hash(text: str) -> str:
+    return f"xxhash64({text})"
 
 
-def parse_wrapped(text: Column) -> tuple[Column, Column]:
-    """Return (hash, wrapped): the text's hash and the parse of ``[<text>,<hash>]``."""
-    h = text_hash(text)
-    return h, F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), h.cast("string"), F.lit("]")))
+def wrapped_parse(text: str, h: str) -> str:
+    """The parse of ``[<text>,<hash>]``; ``h`` is SQL for the text's hash."""
+    return f"try_parse_json(concat('[', {text}, ',', CAST({h} AS STRING), ']'))"
 
 
-def unwrap_parsed(h: Column, wrapped: Column) -> tuple[Column, Column]:
-    """Return (parsed, document) from ``parse_wrapped``: parsed is true when the text was one JSON value."""
-    parsed = F.coalesce(F.try_variant_get(wrapped, "$[1]", "bigint") == h, F.lit(False))
-    document = F.when(parsed, F.try_variant_get(wrapped, "$[0]", "variant"))
-    return parsed, document
+def parsed_flag(h: str, wrapped: str) -> str:
+    """True when the wrapped parse shows the text was exactly one JSON value."""
+    return f"coalesce(try_variant_get({wrapped}, '$[1]', 'bigint') = {h}, false)"
 
 
-def parse_strict(text: Column) -> tuple[Column, Column]:
-    """Return (parsed, document): parsed is true when text is exactly one JSON value."""
-    return unwrap_parsed(*parse_wrapped(text))
+def parsed_document(h: str, wrapped: str) -> str:
+    return f"CASE WHEN {parsed_flag(h, wrapped)} THEN try_variant_get({wrapped}, '$[0]', 'variant') END"
 
 
-def unwrap_body(document: Column, key: str = "body") -> Column:
+def unwrap_body(document: str, key: str = "body") -> str:
     """If the object holds an object under ``key``, that object replaces it, once."""
-    body = F.try_variant_get(document, f"$.{key}", "variant")
-    return F.when(C.is_object(body), body).otherwise(document)
+    body = f"try_variant_get({document}, {C.q(variant_path(key))}, 'variant')"
+    return f"CASE WHEN {C.is_object(C.kind(body))} THEN {body} ELSE {document} END"
 
 
-def decode_utf8(data: Column) -> tuple[Column, Column]:
-    """Return (valid, text) for payload bytes; text is null when the bytes are not UTF-8."""
-    valid = F.coalesce(F.is_valid_utf8(data), F.lit(False))
-    return valid, F.when(valid, data.cast("string"))
+def utf8_valid(data: str) -> str:
+    return f"coalesce(is_valid_utf8({data}), false)"
 
 
 def variant_path(*names: str) -> str:
@@ -65,6 +59,14 @@ def variant_path(*names: str) -> str:
     return "$" + "".join(parts)
 
 
+def parse_strict_col(text: Column) -> Column:
+    """A strict parse of a text column: the document as VARIANT, or null when not exactly one JSON value."""
+    h = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), h.cast("string"), F.lit("]")))
+    ok = F.coalesce(F.try_variant_get(wrapped, "$[1]", "bigint") == h, F.lit(False))
+    return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def encode_payload(line: Column) -> Column:
     """Strip Unicode white space around a line and encode it as UTF-8 bytes, unvalidated."""
-    return F.encode(C.strip_ws(line), "UTF-8")
+    return F.encode(C.strip_ws_col(line), "UTF-8")

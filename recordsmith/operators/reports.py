@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordsmith.functions.coerce import strip_ws
+from recordsmith.functions.coerce import strip_ws_col as strip_ws
 
 
 def with_total(df: DataFrame, total: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Schema validation of raw JSON records, as one projection of built-in Spark expressions.
+"""Schema validation of raw JSON records, as projections of built-in Spark expressions.
 
 ``conform`` adds three columns to a DataFrame of raw records:
 
@@ -8,8 +8,13 @@
 
 Fields are checked depth-first in schema order and the first failure wins, so every input row
 yields exactly one output row, valid or rejected. The plan is built once from the schema on the
-driver; no Python runs per record. Nothing here triggers an action, so the same function works
-on bounded and streaming DataFrames.
+driver as SQL expressions (one ``F.expr`` per column); no Python runs per record. Nothing here
+triggers an action, so the same function works on bounded and streaming DataFrames.
+
+The work is split into projections: parse once; extract each field's JSON value once; take its
+kind once; convert it once; then derive errors from those columns. A generator at the end keeps
+filters on the result from being pushed back into the projections, where they would repeat the
+whole validation.
 
 Two rule sets exist. ``BATCH`` is used for landed files. ``STREAM`` is used for topic deliveries:
 it unwraps an object under ``body``, accepts only ``year-month-day hour:minute:second`` date
@@ -18,6 +23,7 @@ text and reads booleans leniently.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -42,12 +48,8 @@ BATCH = Rules("batch", unwrap_body=False, lenient_boolean=False, datetime_text=C
 STREAM = Rules("stream", unwrap_body=True, lenient_boolean=True, datetime_text=C.STREAM_DATETIME_TEXT)
 
 
-def _child_path(path: Column, name: str) -> Column:
-    return F.concat(path, F.lit("." + name))
-
-
-def _scalar_value(f: Field, v: Column, k: Column, rules: Rules) -> Column:
-    """Typed value of a present scalar; null means the value cannot be converted."""
+def scalar_value(f: Field, v: str, k: str, rules: Rules) -> str:
+    """SQL for the typed value of a present scalar; null means it cannot be converted."""
     t = f.type
     if t == "INTEGER":
         return C.to_integer(v, k)
@@ -67,83 +69,96 @@ def _scalar_value(f: Field, v: Column, k: Column, rules: Rules) -> Column:
     return C.to_string(v, k)
 
 
-def _present(v: Column) -> Column:
-    return v.isNotNull() & ~F.is_variant_null(v)
-
-
-def _with_mode(f: Field, v: Column, path: Column, err: Column) -> Column:
+def _with_mode(f: Field, v: str, path: str, err: str) -> str:
     """Apply the field's mode: an absent or null required field fails, an optional one is fine."""
     if f.required:
-        return F.when(~_present(v), C.error(C.MISSING_REQUIRED, path)).otherwise(err)
-    return F.when(_present(v), err)
+        return f"CASE WHEN NOT {C.present(v)} THEN {C.error(C.MISSING_REQUIRED, path)} ELSE {err} END"
+    return f"CASE WHEN {C.present(v)} THEN {err} END"
+
+
+def _scalar_error(f: Field, v: str, value: str, path: str) -> str:
+    return f"CASE WHEN {value} IS NULL THEN {C.error(C.BAD_VALUE, path, C.snippet(v, f.type))} END"
 
 
-def _scalar_error(f: Field, v: Column, value: Column, path: Column) -> Column:
-    return F.when(value.isNull(), C.error(C.BAD_VALUE, path, C.snippet(v, f.type)))
+def _record_error(k: str, path: str, child_errors: list[str]) -> str:
+    got = f"concat('got ', coalesce({k}, 'null'))"
+    children = f"coalesce({', '.join(child_errors)})" if child_errors else C.no_error()
+    return f"CASE WHEN NOT {C.is_object(k)} THEN {C.error(C.EXPECTED_RECORD, path, got)} ELSE {children} END"
 
 
-def _record_error(v: Column, k: Column, path: Column, child_errors: list[Column]) -> Column:
-    obj = F.coalesce(k.startswith("OBJECT"), F.lit(False))
-    return F.when(~obj, C.error(C.EXPECTED_RECORD, path, F.concat(F.lit("got "), F.coalesce(k, F.lit("null"))))).otherwise(
-        F.coalesce(*child_errors) if child_errors else C.no_error())
+def _child_path(path: str, name: str) -> str:
+    return f"concat({path}, {C.q('.' + name)})"
+
+
+class _Names:
+    """Fresh lambda variable names, so nested lambdas never shadow each other."""
+
+    def __init__(self) -> None:
+        self._n = itertools.count()
+
+    def __call__(self, stem: str) -> str:
+        return f"{stem}{next(self._n)}"
 
 
 # ---- inline conversion, used inside list lambdas where columns cannot be staged
 
 
-def _inline(f: Field, v: Column, path: Column, rules: Rules, element: bool = False) -> tuple[Column, Column]:
-    """Typed value and first error for a value ``v`` (SQL null when absent), as nested expressions."""
+def _inline(f: Field, v: str, path: str, rules: Rules, names: _Names, element: bool = False) -> tuple[str, str]:
+    """SQL for the typed value and first error of a value ``v`` (SQL null when absent)."""
     k = C.kind(v)
-    present = _present(v)
     if f.repeated and not element:
-        val, err = _list(f, v, k, path, rules)
+        val, err = _list(f, v, k, path, rules, names)
     elif f.is_record:
-        obj = F.coalesce(k.startswith("OBJECT"), F.lit(False))
         values, errors = [], []
         for child in f.fields:
-            cv = F.try_variant_get(v, R.variant_path(child.name), "variant")
-            cval, cerr = _inline(child, cv, _child_path(path, child.name), rules)
-            values.append(cval.alias(child.name))
+            cv = f"try_variant_get({v}, {C.q(R.variant_path(child.name))}, 'variant')"
+            cval, cerr = _inline(child, cv, _child_path(path, child.name), rules, names)
+            values.append(f"{C.q(child.name)}, {cval}")
             errors.append(cerr)
-        val = F.when(obj, F.struct(*values))
-        err = _record_error(v, k, path, errors)
+        val = f"CASE WHEN {C.is_object(k)} THEN named_struct({', '.join(values)}) END"
+        err = _record_error(k, path, errors)
         if element:
             # A null list element is not an object either, so it fails as a record.
             return val, err
     else:
-        val = F.when(present, _scalar_value(f, v, k, rules)).cast(f.element_type())
+        val = f"CAST(CASE WHEN {C.present(v)} THEN {scalar_value(f, v, k, rules)} END AS {f.element_type().simpleString()})"
         err = _scalar_error(f, v, val, path)
         if element:
             # Null elements of a scalar list are kept as nulls.
-            return val, F.when(present, err)
-    return F.when(present, val), _with_mode(f, v, path, err)
+            return val, f"CASE WHEN {C.present(v)} THEN {err} END"
+    return f"CASE WHEN {C.present(v)} THEN {val} END", _with_mode(f, v, path, err)
 
 
-def _list(f: Field, v: Column, k: Column, path: Column, rules: Rules) -> tuple[Column, Column]:
+def _list(f: Field, v: str, k: str, path: str, rules: Rules, names: _Names) -> tuple[str, str]:
     """A REPEATED field: convert every element, report the first failing element by index."""
-    items = F.try_variant_get(v, "$", "array<variant>")
+    items = f"try_variant_get({v}, '$', 'array<variant>')"
+    x, i, p = names("x"), names("i"), names("p")
+    elem_path = f"concat({path}, '[', CAST({i} AS STRING), ']')"
+    val, err = _element(f, x, elem_path, rules, names)
+    pairs = f"transform({items}, ({x}, {i}) -> named_struct('v', {val}, 'e', {err}))"
+    values = f"transform({pairs}, {p} -> {p}.v)"
+    p2 = names("p")
+    first_error = f"get(filter({pairs}, {p2} -> {p2}.e IS NOT NULL), 0).e"
+    expected = C.error(C.EXPECTED_LIST, path, f"concat('got ', coalesce({k}, 'null'))")
+    if f.name in rules.split_fields and f.type == "STRING":
+        s1, s2 = names("s"), names("s")
+        split = f"filter(transform(split({C.as_text(v)}, ','), {s1} -> {C.strip_ws(s1)}), {s2} -> {s2} != '')"
+        value = f"CASE WHEN {items} IS NOT NULL THEN {values} WHEN {k} = 'STRING' THEN {split} END"
+        error = (f"CASE WHEN {items} IS NOT NULL THEN {first_error} WHEN {k} = 'STRING' THEN {C.no_error()} "
+                 f"ELSE {expected} END")
+        return value, error
+    return (f"CASE WHEN {items} IS NOT NULL THEN {values} END",
+            f"CASE WHEN {items} IS NULL THEN {expected} ELSE {first_error} END")
 
-    def pair(x: Column, i: Column) -> Column:
-        p = F.concat(path, F.lit("["), i.cast("string"), F.lit("]"))
-        val, err = _inline(f, x, p, rules, element=True)
-        return F.struct(val.alias("v"), err.alias("e"))
 
-    pairs = F.transform(items, pair)
-    values = F.transform(pairs, lambda p: p["v"])
-    first_error = F.get(F.filter(pairs, lambda p: p["e"].isNotNull()), 0)["e"]
-    expected = C.error(C.EXPECTED_LIST, path, F.concat(F.lit("got "), F.coalesce(k, F.lit("null"))))
-    if f.name in rules.split_fields and f.type == "STRING":
-        is_text = k == "STRING"
-        split = F.filter(F.transform(F.split(C.as_text(v), ","), C.strip_ws), lambda s: s != "")
-        value = F.when(items.isNotNull(), values).when(is_text, split)
-        err = F.when(items.isNotNull(), first_error).when(is_text, C.no_error()).otherwise(expected)
-        return value, err
-    return F.when(items.isNotNull(), values), F.when(items.isNull(), expected).otherwise(first_error)
+def _element(f: Field, x: str, path: str, rules: Rules, names: _Names) -> tuple[str, str]:
+    return _inline(f, x, path, rules, names, element=True)
 
 
-def convert(f: Field, v: Column, path: Column, rules: Rules) -> tuple[Column, Column]:
-    """Typed value and first error for one field whose JSON value is ``v`` (SQL null when absent)."""
-    return _inline(f, v, path, rules)
+def convert(f: Field, v: Column | str, path: str, rules: Rules) -> tuple[Column, Column]:
+    """Typed value and first error (as columns) for one field whose JSON value is the SQL ``v``."""
+    val, err = _inline(f, v, C.q(path), rules, _Names())
+    return F.expr(val), F.expr(err)
 
 
 # ---- staged conversion of the fields outside lists
@@ -155,6 +170,7 @@ class _Staging:
     def __init__(self, fields: tuple[Field, ...]):
         self.nodes: list[tuple[int, Field, tuple[str, ...]]] = []
         self._walk(fields, ())
+        self._index = {names: i for i, _, names in self.nodes}
 
     def _walk(self, fields: tuple[Field, ...], prefix: tuple[str, ...]) -> None:
         for f in fields:
@@ -164,25 +180,25 @@ class _Staging:
                 self._walk(f.fields, names)
 
     def index(self, names: tuple[str, ...]) -> int:
-        return next(i for i, _, n in self.nodes if n == names)
+        return self._index[names]
 
 
-def _staged_field(st: _Staging, f: Field, names: tuple[str, ...]) -> tuple[Column, Column]:
-    """Value and error of a field from its staged columns (__v, __k and, for leaves, __x)."""
+def _staged_field(st: _Staging, f: Field, names: tuple[str, ...]) -> tuple[str, str]:
+    """SQL for the value and error of a field from its staged columns (__v, __k and, for leaves, __x)."""
     i = st.index(names)
-    v, k = F.col(f"__v{i}"), F.col(f"__k{i}")
-    path = F.lit(".".join(names))
+    v, k = f"__v{i}", f"__k{i}"
+    path = C.q(".".join(names))
     if f.is_record and not f.repeated:
         values, errors = [], []
         for child in f.fields:
             cval, cerr = _staged_field(st, child, names + (child.name,))
-            values.append(cval.alias(child.name))
+            values.append(f"{C.q(child.name)}, {cval}")
             errors.append(cerr)
-        obj = F.coalesce(k.startswith("OBJECT"), F.lit(False))
-        return F.when(_present(v) & obj, F.struct(*values)), _with_mode(f, v, path, _record_error(v, k, path, errors))
-    x = F.col(f"__x{i}")
+        value = f"CASE WHEN {C.present(v)} AND {C.is_object(k)} THEN named_struct({', '.join(values)}) END"
+        return value, _with_mode(f, v, path, _record_error(k, path, errors))
+    x = f"__x{i}"
     if f.repeated:
-        return x["v"], _with_mode(f, v, path, x["e"])
+        return f"{x}.v", _with_mode(f, v, path, f"{x}.e")
     return x, _with_mode(f, v, path, _scalar_error(f, v, x, path))
 
 
@@ -193,58 +209,58 @@ def conform(
     text_col: str = "value",
     binary: bool = False,
 ) -> DataFrame:
-    """Validate the raw records in ``text_col`` (UTF-8 bytes when ``binary``) against ``fields``.
-
-    The work is split into projections so that each field's JSON value is extracted once, its
-    kind computed once and its conversion done once; error checks then read those columns.
-    """
-    raw = F.col(text_col)
-    if binary:
-        encoded, text = R.decode_utf8(raw)
-    else:
-        encoded, text = F.lit(True), raw
-    keep = list(df.columns)
+    """Validate the raw records in ``text_col`` (UTF-8 bytes when ``binary``) against ``fields``."""
+    keep = [F.col(c) for c in df.columns]
+    raw = f"`{text_col}`"
+    encoded = R.utf8_valid(raw) if binary else "true"
+    text = f"CASE WHEN {encoded} THEN CAST({raw} AS STRING) END" if binary else raw
     # The parse gets a projection of its own, so each record is parsed exactly once.
-    h, wrapped = R.parse_wrapped(text)
-    staged = df.select("*", encoded.alias("__encoded"), h.alias("__hash"), wrapped.alias("__wrapped"),
-                       R.error_id(raw).alias("error_id"))
-    parsed, document = R.unwrap_parsed(F.col("__hash"), F.col("__wrapped"))
-    staged = staged.select(*keep, "__encoded", "error_id", parsed.alias("__parsed"), document.alias("__doc0"))
-    obj = C.is_object(F.col("__doc0"))
-    document = F.when(obj, R.unwrap_body(F.col("__doc0"))) if rules.unwrap_body else F.col("__doc0")
-    staged = staged.select(*keep, "__encoded", "error_id", "__parsed", obj.alias("__object"), document.alias("__doc"))
+    staged = df.select(*keep, F.expr(encoded).alias("__encoded"), F.expr(R.text_hash(text)).alias("__hash"),
+                       F.expr(R.error_id(raw)).alias("error_id"))
+    staged = staged.select(*keep, "__encoded", "error_id", "__hash",
+                           F.expr(R.wrapped_parse(text, "__hash")).alias("__wrapped"))
+    staged = staged.select(*keep, "__encoded", "error_id",
+                           F.expr(R.parsed_flag("__hash", "__wrapped")).alias("__parsed"),
+                           F.expr(R.parsed_document("__hash", "__wrapped")).alias("__doc0"))
+    obj = C.is_object(C.kind("__doc0"))
+    document = f"CASE WHEN {obj} THEN {R.unwrap_body('__doc0')} END" if rules.unwrap_body else "__doc0"
+    staged = staged.select(*keep, "__encoded", "error_id", "__parsed", F.expr(obj).alias("__object"),
+                           F.expr(C.kind("__doc0")).alias("__kdoc"), F.expr(document).alias("__doc"))
+    base = keep + [F.col(c) for c in ("error_id", "__encoded", "__parsed", "__object", "__kdoc")]
     st = _Staging(fields)
-    doc = F.col("__doc")
-    base = keep + ["error_id", "__encoded", "__parsed", "__object"]
-    vs = [F.try_variant_get(doc, R.variant_path(*names), "variant").alias(f"__v{i}") for i, _, names in st.nodes]
-    staged = staged.select(*base, F.schema_of_variant(doc).alias("__kdoc"), *vs)
-    ks = [C.kind(F.col(f"__v{i}")).alias(f"__k{i}") for i, _, _ in st.nodes]
-    staged = staged.select("*", *ks)
+    vs = [F.expr(f"try_variant_get(__doc, {C.q(R.variant_path(*names))}, 'variant')").alias(f"__v{i}")
+          for i, _, names in st.nodes]
+    staged = staged.select(*base, *vs)
+    staged = staged.select("*", *[F.expr(C.kind(f"__v{i}")).alias(f"__k{i}") for i, _, _ in st.nodes])
+    names = _Names()
     xs = []
-    for i, f, names in st.nodes:
-        v, k = F.col(f"__v{i}"), F.col(f"__k{i}")
+    for i, f, path in st.nodes:
+        v, k = f"__v{i}", f"__k{i}"
         if f.repeated:
-            val, err = _list(f, v, k, F.lit(".".join(names)), rules)
-            xs.append(F.struct(val.alias("v"), err.alias("e")).alias(f"__x{i}"))
+            val, err = _list(f, v, k, C.q(".".join(path)), rules, names)
+            xs.append(F.expr(f"named_struct('v', {val}, 'e', {err})").alias(f"__x{i}"))
         elif not f.is_record:
-            xs.append(F.when(_present(v), _scalar_value(f, v, k, rules)).cast(f.data_type()).alias(f"__x{i}"))
+            sql = f"CAST(CASE WHEN {C.present(v)} THEN {scalar_value(f, v, k, rules)} END AS {f.data_type().simpleString()})"
+            xs.append(F.expr(sql).alias(f"__x{i}"))
     staged = staged.select("*", *xs)
     values, errors = [], []
     for f in fields:
         val, err = _staged_field(st, f, (f.name,))
-        values.append(val.alias(f.name))
+        values.append(f"{C.q(f.name)}, {val}")
         errors.append(err)
+    got_root = "concat('got ', coalesce(__kdoc, 'null'))"
     root_error = (
-        F.when(~F.col("__encoded"), C.error(C.BAD_ENCODING, F.lit(None)))
-        .when(~F.col("__parsed"), C.error(C.MALFORMED_JSON, F.lit(None)))
-        .when(~F.col("__object"), C.error(C.NOT_AN_OBJECT, F.lit(None),
-                                          F.concat(F.lit("got "), F.col("__kdoc"))))
+        f"CASE WHEN NOT __encoded THEN {C.error(C.BAD_ENCODING)} "
+        f"WHEN NOT __parsed THEN {C.error(C.MALFORMED_JSON)} "
+        f"WHEN NOT __object THEN {C.error(C.NOT_AN_OBJECT, detail=got_root)} END"
     )
-    error = F.coalesce(root_error, *errors)
-    result = F.struct(error.alias("error"), F.when(error.isNull(), F.struct(*values)).alias("record"))
+    error = f"coalesce({root_error}, {', '.join(errors)})"
+    staged = staged.select(*keep, "error_id", F.expr(error).alias("__err"),
+                           F.expr(f"named_struct({', '.join(values)})").alias("__rec"))
+    result = "named_struct('error', __err, 'record', CASE WHEN __err IS NULL THEN __rec END)"
     # Emitting the result through a generator keeps filters on it (valid or rejected rows) from
     # being pushed below it, where they would repeat the whole validation inside the filter.
-    out = staged.select(*keep, "error_id", F.explode(F.array(result)).alias("__out"))
+    out = staged.select(*keep, "error_id", F.explode(F.array(F.expr(result))).alias("__out"))
     return out.select(*keep, "error_id", F.col("__out.error").alias("error"), F.col("__out.record").alias("record"))
 
 
@@ -275,7 +291,7 @@ def error_message(code: Column, path: Column, detail: Column) -> Column:
 def error_table_rows(conformed: DataFrame, raw_col: str = "value", binary: bool = False) -> DataFrame:
     """Rejected records shaped as rows of the error table, stamped with the processing time."""
     raw = F.col(raw_col)
-    raw_text = F.when(F.is_valid_utf8(raw), raw.cast("string")) if binary else raw
+    raw_text = F.when(F.expr(R.utf8_valid(f"`{raw_col}`")), raw.cast("string")) if binary else raw
     return conformed.where(F.col("error").isNotNull()).select(
         F.col("error_id").alias("id"),
         error_message(F.col("error.code"), F.col("error.path"), F.col("error.detail")).alias("error_message"),

@@ -101,8 +101,8 @@ def provision_tables(spark: SparkSession, base: str) -> DataFrame:
 def _object_documents(spark: SparkSession, base: str) -> DataFrame:
     prepare(spark)
     lines = tables.read_input(spark, base, "business_lines")
-    parsed, doc = R.parse_strict(F.col("value"))
-    return lines.select("source_file", "line_no", doc.alias("doc")).where(C.is_object(F.col("doc")))
+    doc = R.parse_strict_col(F.col("value"))
+    return lines.select("source_file", "line_no", doc.alias("doc")).where(C.is_object_col(F.col("doc")))
 
 
 def _key_counts(docs: DataFrame, obj_path: str, declared: list[str]) -> DataFrame:
@@ -130,17 +130,16 @@ def coerce_boolean_lenient(spark: SparkSession, base: str) -> DataFrame:
     docs = _object_documents(spark, base)
     attrs = F.try_variant_get(F.col("doc"), "$.attributes", "variant")
     v = F.try_variant_get(F.col("doc"), "$.attributes.RestaurantsTakeOut", "variant")
-    held = (docs.where(C.is_object(attrs)).select("source_file", "line_no", v.alias("v"))
-            .where(F.col("v").isNotNull()).select("*", C.kind(F.col("v")).alias("k")))
-    value, k = F.col("v"), F.col("k")
-    null = F.is_variant_null(value)
-    strict = F.when(~null, C.to_boolean_strict(value, k))
+    held = (docs.where(C.is_object_col(attrs)).select("source_file", "line_no", v.alias("v"))
+            .where(F.col("v").isNotNull()).select("*", F.schema_of_variant("v").alias("k")))
+    null = F.is_variant_null(F.col("v"))
+    strict = F.when(~null, F.expr(C.to_boolean_strict("v", "k")))
     return held.select(
         "source_file",
         "line_no",
         strict.alias("strict"),
         (~null & strict.isNull()).alias("strict_rejected"),
-        F.when(~null, C.to_boolean_lenient(value, k)).alias("lenient"),
+        F.when(~null, F.expr(C.to_boolean_lenient("v", "k"))).alias("lenient"),
     )
 
 
