@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from recordsmith.functions import coerce as C
 from recordsmith.functions import records as R
 from recordsmith.operators import current
-from recordsmith.operators.validate import BATCH, conform, rejected_rows, valid_rows
+from recordsmith.operators.reports import with_total
+from recordsmith.operators.validate import BATCH, STREAM, conform, rejected_rows, valid_rows
 from recordsmith.plans.jobs import Destination, batch_ingest, error_schema
 from recordsmith.plans.schema import flatten, load_schema_table, schema_for, to_struct
 from recordsmith.session import prepare, run_dir
@@ -170,3 +171,41 @@ def delivery_change_summary(spark: SparkSession, base: str) -> DataFrame:
     new_rows, columns = _new_business_rows(spark, base)
     history = tables.read_input(spark, base, "business_history").select(*columns)
     return current.delivery_changes(new_rows, history, columns)
+
+
+def review_file_load_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Why each rejected stored review line failed under the batch rules: first rule and field path."""
+    prepare(spark)
+    lines = tables.read_input(spark, base, "review_lines")
+    rejected = rejected_rows(conform(lines, review_fields(spark, base), BATCH), "source_file", "line_no")
+    return rejected.select("source_file", "line_no", "error_code", "field_path", "error_id")
+
+
+def load_error_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected business lines per (error_code, field_path), with their share of all lines."""
+    c = conformed_business_lines(spark, base)
+    per = (c.where(F.col("error").isNotNull())
+           .groupBy(F.col("error.code").alias("error_code"), F.col("error.path").alias("field_path"))
+           .agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("error_id").alias("distinct_texts")))
+    total = c.agg(F.count(F.lit(1)).alias("__total"))
+    return with_total(per, total).select(
+        "error_code", "field_path", "lines", "distinct_texts", (F.col("lines") / F.col("__total")).alias("share"))
+
+
+def rule_set_differences(spark: SparkSession, base: str) -> DataFrame:
+    """Stored review lines whose outcome differs between the batch rules and the stream rules.
+
+    A backfill through the topic applies the stream rules, so these are the lines that load
+    differently from a direct batch load of the same file (dates with 'T', enveloped records ...).
+    """
+    prepare(spark)
+    fields = review_fields(spark, base)
+    lines = tables.read_input(spark, base, "review_lines")
+    batch = conform(lines, fields, BATCH).select(
+        "source_file", "line_no", "value", F.col("error.code").alias("batch_code"),
+        F.col("error.path").alias("batch_path"))
+    both = conform(batch, fields, STREAM).select(
+        "source_file", "line_no", "batch_code", "batch_path",
+        F.col("error.code").alias("stream_code"), F.col("error.path").alias("stream_path"))
+    return both.where(~F.col("batch_code").eqNullSafe(F.col("stream_code"))
+                      | ~F.col("batch_path").eqNullSafe(F.col("stream_path")))
