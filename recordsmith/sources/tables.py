@@ -15,7 +15,6 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,11 +29,10 @@ def read_input(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    """Whether a table folder exists, asked of the Hadoop file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
 def _nullable(dt: T.DataType) -> T.DataType:
@@ -109,8 +107,12 @@ def bucket_of(key: str, buckets: int):
 
 
 def write_keyed(df: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Write a table with one row per key, split into hash-bucket partitions (replacing those buckets)."""
-    (df.withColumn(BUCKET_COLUMN, bucket_of(key, buckets)).write.mode("overwrite")
+    """Write a table with one row per key, split into hash-bucket partitions (replacing those buckets).
+
+    Rows are shuffled by bucket first, so each bucket is written by one task as one file.
+    """
+    bucketed = df.withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
+    (bucketed.repartition(buckets, BUCKET_COLUMN).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COLUMN).parquet(path))
 
 
