@@ -41,7 +41,8 @@ def parsed_document(h: str, wrapped: str) -> str:
 def unwrap_body(document: str, key: str = "body") -> str:
     """If the object holds an object under ``key``, that object replaces it, once."""
     body = f"try_variant_get({document}, {C.q(variant_path(key))}, 'variant')"
-    return f"CASE WHEN {C.is_object(C.kind(body))} THEN {body} ELSE {document} END"
+    is_object = f"(try_variant_get({body}, '$', 'struct<__probe:variant>') IS NOT NULL)"
+    return f"CASE WHEN {is_object} THEN {body} ELSE {document} END"
 
 
 def utf8_valid(data: str) -> str:

@@ -80,16 +80,33 @@ def _scalar_error(f: Field, v: str, value: str, path: str) -> str:
     return f"CASE WHEN {value} IS NULL THEN {C.error(C.BAD_VALUE, path, C.snippet(v, f.type))} END"
 
 
-def _record_error(k: str, path: str, child_errors: list[str]) -> str:
-    got = f"concat('got ', coalesce({k}, 'null'))"
+def _object_probe(v: str) -> str:
+    """True when ``v`` is a JSON object: it casts to a struct (a cheap test, unlike its schema)."""
+    return f"(try_variant_get({v}, '$', 'struct<__probe:variant>') IS NOT NULL)"
+
+
+def _record_error(v: str, obj: str, path: str, child_errors: list[str]) -> str:
+    got = f"concat('got ', coalesce({C.kind(v)}, 'null'))"
     children = f"coalesce({', '.join(child_errors)})" if child_errors else C.no_error()
-    return f"CASE WHEN NOT {C.is_object(k)} THEN {C.error(C.EXPECTED_RECORD, path, got)} ELSE {children} END"
+    return f"CASE WHEN NOT {obj} THEN {C.error(C.EXPECTED_RECORD, path, got)} ELSE {children} END"
 
 
 def _child_path(path: str, name: str) -> str:
     return f"concat({path}, {C.q('.' + name)})"
 
 
+TYPED_SCALARS = frozenset({"INTEGER", "FLOAT", "NUMERIC", "BOOLEAN", "TIMESTAMP", "DATETIME", "DATE"})
+
+
+def _text_valued(f: Field) -> bool:
+    """Element types kept as text, whose conversion never fails."""
+    return not f.is_record and f.type not in TYPED_SCALARS
+
+
+def _splittable(f: Field, rules: Rules) -> bool:
+    return f.name in rules.split_fields and f.type == "STRING"
+
+
 class _Names:
     """Fresh lambda variable names, so nested lambdas never shadow each other."""
 
@@ -100,27 +117,73 @@ class _Names:
         return f"{stem}{next(self._n)}"
 
 
+# ---- lists
+
+
+def _items(f: Field, v: str) -> str:
+    """The list elements of ``v``, or null when it is not a list; text-valued lists convert natively."""
+    element = "string" if _text_valued(f) else "variant"
+    return f"try_variant_get({v}, '$', 'array<{element}>')"
+
+
+def _split(f: Field, v: str) -> str:
+    """A comma-separated text as a list: split, trim, drop empty items, keep order and repeats."""
+    return f"array_remove(split({C.strip_ws(C.as_text(v))}, {C.q(r'(?U)\s*,\s*')}), '')"
+
+
+def _element_pairs(f: Field, items: str, path: str, rules: Rules, names: _Names) -> str:
+    """Per element of a typed list: named_struct(v = value, e = first error)."""
+    x, i = names("x"), names("i")
+    elem_path = f"concat({path}, '[', CAST({i} AS STRING), ']')"
+    val, err = _inline(f, x, elem_path, rules, names, element=True)
+    return f"transform({items}, ({x}, {i}) -> named_struct('v', {val}, 'e', {err}))"
+
+
+def _list_result(f: Field, v: str, items: str, pairs: str | None, path: str, rules: Rules,
+                 names: _Names) -> tuple[str, str]:
+    """Value and error of a REPEATED field from its elements (``pairs`` for typed elements)."""
+    not_list = f"concat('got ', coalesce({C.kind(v)}, 'null'))"
+    expected = C.error(C.EXPECTED_LIST, path, not_list)
+    if pairs is None:
+        values, first_error = items, C.no_error()
+    else:
+        p1, p2 = names("p"), names("p")
+        values = f"transform({pairs}, {p1} -> {p1}.v)"
+        first_error = f"get(filter({pairs}, {p2} -> {p2}.e IS NOT NULL), 0).e"
+    if _splittable(f, rules):
+        is_text = f"({C.kind(v)} = 'STRING')"
+        value = f"CASE WHEN {items} IS NOT NULL THEN {values} WHEN {is_text} THEN {_split(f, v)} END"
+        error = (f"CASE WHEN {items} IS NOT NULL THEN {first_error} WHEN {is_text} THEN {C.no_error()} "
+                 f"ELSE {expected} END")
+        return value, error
+    return (f"CASE WHEN {items} IS NOT NULL THEN {values} END",
+            f"CASE WHEN {items} IS NULL THEN {expected} ELSE {first_error} END")
+
+
 # ---- inline conversion, used inside list lambdas where columns cannot be staged
 
 
 def _inline(f: Field, v: str, path: str, rules: Rules, names: _Names, element: bool = False) -> tuple[str, str]:
     """SQL for the typed value and first error of a value ``v`` (SQL null when absent)."""
-    k = C.kind(v)
     if f.repeated and not element:
-        val, err = _list(f, v, k, path, rules, names)
+        items = _items(f, v)
+        pairs = None if _text_valued(f) else _element_pairs(f, items, path, rules, names)
+        val, err = _list_result(f, v, items, pairs, path, rules, names)
     elif f.is_record:
+        obj = _object_probe(v)
         values, errors = [], []
         for child in f.fields:
             cv = f"try_variant_get({v}, {C.q(R.variant_path(child.name))}, 'variant')"
             cval, cerr = _inline(child, cv, _child_path(path, child.name), rules, names)
             values.append(f"{C.q(child.name)}, {cval}")
             errors.append(cerr)
-        val = f"CASE WHEN {C.is_object(k)} THEN named_struct({', '.join(values)}) END"
-        err = _record_error(k, path, errors)
+        val = f"CASE WHEN {obj} THEN named_struct({', '.join(values)}) END"
+        err = _record_error(v, obj, path, errors)
         if element:
             # A null list element is not an object either, so it fails as a record.
             return val, err
     else:
+        k = C.kind(v)
         val = f"CAST(CASE WHEN {C.present(v)} THEN {scalar_value(f, v, k, rules)} END AS {f.element_type().simpleString()})"
         err = _scalar_error(f, v, val, path)
         if element:
@@ -129,33 +192,7 @@ def _inline(f: Field, v: str, path: str, rules: Rules, names: _Names, element: b
     return f"CASE WHEN {C.present(v)} THEN {val} END", _with_mode(f, v, path, err)
 
 
-def _list(f: Field, v: str, k: str, path: str, rules: Rules, names: _Names) -> tuple[str, str]:
-    """A REPEATED field: convert every element, report the first failing element by index."""
-    items = f"try_variant_get({v}, '$', 'array<variant>')"
-    x, i, p = names("x"), names("i"), names("p")
-    elem_path = f"concat({path}, '[', CAST({i} AS STRING), ']')"
-    val, err = _element(f, x, elem_path, rules, names)
-    pairs = f"transform({items}, ({x}, {i}) -> named_struct('v', {val}, 'e', {err}))"
-    values = f"transform({pairs}, {p} -> {p}.v)"
-    p2 = names("p")
-    first_error = f"get(filter({pairs}, {p2} -> {p2}.e IS NOT NULL), 0).e"
-    expected = C.error(C.EXPECTED_LIST, path, f"concat('got ', coalesce({k}, 'null'))")
-    if f.name in rules.split_fields and f.type == "STRING":
-        s1, s2 = names("s"), names("s")
-        split = f"filter(transform(split({C.as_text(v)}, ','), {s1} -> {C.strip_ws(s1)}), {s2} -> {s2} != '')"
-        value = f"CASE WHEN {items} IS NOT NULL THEN {values} WHEN {k} = 'STRING' THEN {split} END"
-        error = (f"CASE WHEN {items} IS NOT NULL THEN {first_error} WHEN {k} = 'STRING' THEN {C.no_error()} "
-                 f"ELSE {expected} END")
-        return value, error
-    return (f"CASE WHEN {items} IS NOT NULL THEN {values} END",
-            f"CASE WHEN {items} IS NULL THEN {expected} ELSE {first_error} END")
-
-
-def _element(f: Field, x: str, path: str, rules: Rules, names: _Names) -> tuple[str, str]:
-    return _inline(f, x, path, rules, names, element=True)
-
-
-def convert(f: Field, v: Column | str, path: str, rules: Rules) -> tuple[Column, Column]:
+def convert(f: Field, v: str, path: str, rules: Rules) -> tuple[Column, Column]:
     """Typed value and first error (as columns) for one field whose JSON value is the SQL ``v``."""
     val, err = _inline(f, v, C.q(path), rules, _Names())
     return F.expr(val), F.expr(err)
@@ -184,9 +221,9 @@ class _Staging:
 
 
 def _staged_field(st: _Staging, f: Field, names: tuple[str, ...]) -> tuple[str, str]:
-    """SQL for the value and error of a field from its staged columns (__v, __k and, for leaves, __x)."""
+    """SQL for the value and error of a field from its staged columns."""
     i = st.index(names)
-    v, k = f"__v{i}", f"__k{i}"
+    v = f"__v{i}"
     path = C.q(".".join(names))
     if f.is_record and not f.repeated:
         values, errors = [], []
@@ -194,8 +231,9 @@ def _staged_field(st: _Staging, f: Field, names: tuple[str, ...]) -> tuple[str,
             cval, cerr = _staged_field(st, child, names + (child.name,))
             values.append(f"{C.q(child.name)}, {cval}")
             errors.append(cerr)
-        value = f"CASE WHEN {C.present(v)} AND {C.is_object(k)} THEN named_struct({', '.join(values)}) END"
-        return value, _with_mode(f, v, path, _record_error(k, path, errors))
+        obj = f"__o{i}"
+        value = f"CASE WHEN {C.present(v)} AND {obj} THEN named_struct({', '.join(values)}) END"
+        return value, _with_mode(f, v, path, _record_error(v, obj, path, errors))
     x = f"__x{i}"
     if f.repeated:
         return f"{x}.v", _with_mode(f, v, path, f"{x}.e")
@@ -222,24 +260,43 @@ def conform(
     staged = staged.select(*keep, "__encoded", "error_id",
                            F.expr(R.parsed_flag("__hash", "__wrapped")).alias("__parsed"),
                            F.expr(R.parsed_document("__hash", "__wrapped")).alias("__doc0"))
-    obj = C.is_object(C.kind("__doc0"))
+    obj = _object_probe("__doc0")
     document = f"CASE WHEN {obj} THEN {R.unwrap_body('__doc0')} END" if rules.unwrap_body else "__doc0"
     staged = staged.select(*keep, "__encoded", "error_id", "__parsed", F.expr(obj).alias("__object"),
-                           F.expr(C.kind("__doc0")).alias("__kdoc"), F.expr(document).alias("__doc"))
-    base = keep + [F.col(c) for c in ("error_id", "__encoded", "__parsed", "__object", "__kdoc")]
+                           F.expr(document).alias("__doc"))
+    base = keep + [F.col(c) for c in ("error_id", "__encoded", "__parsed", "__object", "__doc")]
     st = _Staging(fields)
     vs = [F.expr(f"try_variant_get(__doc, {C.q(R.variant_path(*names))}, 'variant')").alias(f"__v{i}")
           for i, _, names in st.nodes]
     staged = staged.select(*base, *vs)
-    staged = staged.select("*", *[F.expr(C.kind(f"__v{i}")).alias(f"__k{i}") for i, _, _ in st.nodes])
+    # Second stage: the kind of each scalar, whether each record is an object, the items of each list.
+    probes = []
+    for i, f, _ in st.nodes:
+        v = f"__v{i}"
+        if f.repeated:
+            probes.append(F.expr(_items(f, v)).alias(f"__a{i}"))
+        elif f.is_record:
+            probes.append(F.expr(_object_probe(v)).alias(f"__o{i}"))
+        elif not _text_valued(f):
+            probes.append(F.expr(C.kind(v)).alias(f"__k{i}"))
+    staged = staged.select("*", *probes)
     names = _Names()
+    pairs = []
+    for i, f, path in st.nodes:
+        if f.repeated and not _text_valued(f):
+            pairs.append(F.expr(_element_pairs(f, f"__a{i}", C.q(".".join(path)), rules, names)).alias(f"__p{i}"))
+    if pairs:
+        staged = staged.select("*", *pairs)
     xs = []
     for i, f, path in st.nodes:
-        v, k = f"__v{i}", f"__k{i}"
+        v = f"__v{i}"
         if f.repeated:
-            val, err = _list(f, v, k, C.q(".".join(path)), rules, names)
+            p = None if _text_valued(f) else f"__p{i}"
+            val, err = _list_result(f, v, f"__a{i}", p, C.q(".".join(path)), rules, names)
             xs.append(F.expr(f"named_struct('v', {val}, 'e', {err})").alias(f"__x{i}"))
         elif not f.is_record:
+            # Text-valued fields convert the same way whatever their kind, so none is computed.
+            k = "CAST(NULL AS STRING)" if _text_valued(f) else f"__k{i}"
             sql = f"CAST(CASE WHEN {C.present(v)} THEN {scalar_value(f, v, k, rules)} END AS {f.data_type().simpleString()})"
             xs.append(F.expr(sql).alias(f"__x{i}"))
     staged = staged.select("*", *xs)
@@ -248,7 +305,7 @@ def conform(
         val, err = _staged_field(st, f, (f.name,))
         values.append(f"{C.q(f.name)}, {val}")
         errors.append(err)
-    got_root = "concat('got ', coalesce(__kdoc, 'null'))"
+    got_root = f"concat('got ', coalesce({C.kind('__doc')}, 'null'))"
     root_error = (
         f"CASE WHEN NOT __encoded THEN {C.error(C.BAD_ENCODING)} "
         f"WHEN NOT __parsed THEN {C.error(C.MALFORMED_JSON)} "
