@@ -69,11 +69,12 @@ def scalar_value(f: Field, v: str, k: str, rules: Rules) -> str:
     return C.to_string(v, k)
 
 
-def _with_mode(f: Field, v: str, path: str, err: str) -> str:
+def _with_mode(f: Field, v: str, path: str, err: str, present: str | None = None) -> str:
     """Apply the field's mode: an absent or null required field fails, an optional one is fine."""
+    present = present or C.present(v)
     if f.required:
-        return f"CASE WHEN NOT {C.present(v)} THEN {C.error(C.MISSING_REQUIRED, path)} ELSE {err} END"
-    return f"CASE WHEN {C.present(v)} THEN {err} END"
+        return f"CASE WHEN NOT {present} THEN {C.error(C.MISSING_REQUIRED, path)} ELSE {err} END"
+    return f"CASE WHEN {present} THEN {err} END"
 
 
 def _scalar_error(f: Field, v: str, value: str, path: str) -> str:
@@ -223,7 +224,7 @@ class _Staging:
 def _staged_field(st: _Staging, f: Field, names: tuple[str, ...]) -> tuple[str, str]:
     """SQL for the value and error of a field from its staged columns."""
     i = st.index(names)
-    v = f"__v{i}"
+    v, present = f"__v{i}", f"__n{i}"
     path = C.q(".".join(names))
     if f.is_record and not f.repeated:
         values, errors = [], []
@@ -232,12 +233,12 @@ def _staged_field(st: _Staging, f: Field, names: tuple[str, ...]) -> tuple[str,
             values.append(f"{C.q(child.name)}, {cval}")
             errors.append(cerr)
         obj = f"__o{i}"
-        value = f"CASE WHEN {C.present(v)} AND {obj} THEN named_struct({', '.join(values)}) END"
-        return value, _with_mode(f, v, path, _record_error(v, obj, path, errors))
+        value = f"CASE WHEN {present} AND {obj} THEN named_struct({', '.join(values)}) END"
+        return value, _with_mode(f, v, path, _record_error(v, obj, path, errors), present)
     x = f"__x{i}"
     if f.repeated:
-        return f"{x}.v", _with_mode(f, v, path, f"{x}.e")
-    return x, _with_mode(f, v, path, _scalar_error(f, v, x, path))
+        return f"{x}.v", _with_mode(f, v, path, f"{x}.e", present)
+    return x, _with_mode(f, v, path, _scalar_error(f, v, x, path), present)
 
 
 def conform(
@@ -273,6 +274,7 @@ def conform(
     probes = []
     for i, f, _ in st.nodes:
         v = f"__v{i}"
+        probes.append(F.expr(C.present(v)).alias(f"__n{i}"))
         if f.repeated:
             probes.append(F.expr(_items(f, v)).alias(f"__a{i}"))
         elif f.is_record:
@@ -297,7 +299,7 @@ def conform(
         elif not f.is_record:
             # Text-valued fields convert the same way whatever their kind, so none is computed.
             k = "CAST(NULL AS STRING)" if _text_valued(f) else f"__k{i}"
-            sql = f"CAST(CASE WHEN {C.present(v)} THEN {scalar_value(f, v, k, rules)} END AS {f.data_type().simpleString()})"
+            sql = f"CAST(CASE WHEN __n{i} THEN {scalar_value(f, v, k, rules)} END AS {f.data_type().simpleString()})"
             xs.append(F.expr(sql).alias(f"__x{i}"))
     staged = staged.select("*", *xs)
     values, errors = [], []

@@ -211,23 +211,22 @@ def approx_monthly_active_users(spark: SparkSession, base: str) -> DataFrame:
     return sketches.approx_monthly_users(both)
 
 
-REVIEW_MERGE_BUCKETS = 64
-
-
 def review_upsert_from_stream(spark: SparkSession, base: str) -> DataFrame:
     """Merge live valid reviews into the deduplicated review table by review id, micro-batch by micro-batch.
 
     The table starts as the current rows of the loaded history. It is split into hash buckets of
-    review id, and each micro-batch rewrites only the buckets its reviews fall in.
+    review id, as many as the session's shuffle partitions (sized by the cluster for its data),
+    and each micro-batch rewrites only the buckets its reviews fall in.
     """
     cols = _review_columns(spark, base)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     root = run_dir(spark, "review_upsert")
     table = f"{root}/review_current"
     start = current.review_candidates(current.review_current(_history_reviews(spark, base), cols), cols, "history")
-    tables.write_keyed(start, table, "review_id", REVIEW_MERGE_BUCKETS)
+    tables.write_keyed(start, table, "review_id", buckets)
     stream.stream_merge(
         spark, _messages_stream(spark, base), review_fields(spark, base), table, "review_id",
-        REVIEW_MERGE_BUCKETS,
+        buckets,
         to_candidates=lambda rows: current.review_candidates(rows, cols, "live"),
         resolve=lambda rows: current.resolve_reviews(rows, cols),
         checkpoint=f"{root}/checkpoint",
