@@ -123,7 +123,7 @@ def schema_for(spark: SparkSession, schema_files: DataFrame, path: str) -> tuple
     return parse_schema_document(rows[0]["content"], path)
 
 
-# Columns of the error table: the three kept from the original loader plus code, path and raw text.
+# Columns of the error table: id, message and time of the failure, plus code, path and raw text.
 ERROR_TABLE_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType(), False),
