@@ -87,3 +87,31 @@ def test_upsert_keeps_one_row_per_review(spark, sf_small):
     hist_ids = tables.read_input(spark, sf_small, "review_history").select("review_id")
     live_ids = live.live_valid_table(spark, sf_small, dedup=False).select("review_id")
     assert merged.count() == hist_ids.union(live_ids).distinct().count()
+
+
+def _messages(spark, ids, when):
+    # Made-up review payloads for the test, one per message id.
+    rows = []
+    for i in ids:
+        doc = ('{"review_id":"r%d","user_id":"u%d","business_id":"b1","stars":%d,"date":"2026-12-01 10:00:00"}'
+               % (i, i, 1 + i % 5))
+        rows.append((i, when, bytearray(doc.encode("utf-8"))))
+    return spark.createDataFrame(rows, "message_id bigint, publish_time timestamp, data binary")
+
+
+def test_dedup_state_survives_restart(spark, sf_tiny):
+    import datetime as dt
+
+    fields = review_fields(spark, sf_tiny)
+    root = _fresh("dedup-restart")
+    folder, dest, cp = f"{root}/topic", Destination(f"{root}/review", f"{root}/error"), f"{root}/checkpoint"
+    when = dt.datetime(2026, 12, 1, 10, 5, 0)
+    _messages(spark, [1, 2, 3], when).write.mode("append").parquet(folder)
+    stream.stream_ingest(spark, topic.read_spool(spark, folder), fields, dest, cp, dedup=True)
+    assert tables.read_table(spark, dest.table).count() == 3
+    # Redeliveries of 2 and 3, published again after a restart, plus one new message.
+    _messages(spark, [2, 3, 4, 4], when).write.mode("append").parquet(folder)
+    stream.stream_ingest(spark, topic.read_spool(spark, folder), fields, dest, cp, dedup=True)
+    loaded = tables.read_table(spark, dest.table)
+    assert loaded.count() == 4
+    assert sorted(r[0] for r in loaded.select("message_id").collect()) == [1, 2, 3, 4]
