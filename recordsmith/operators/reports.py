@@ -19,10 +19,8 @@ from recordsmith.functions.coerce import strip_ws_col as strip_ws
 
 
 def with_total(df: DataFrame, total: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row, broadcasting that single row."""
-    return df.withColumn("__one", F.lit(1)).join(
-        F.broadcast(total.withColumn("__one", F.lit(1))), "__one"
-    ).drop("__one")
+    """Attach the columns of a one-row aggregate to every row, as scalar subqueries (no join)."""
+    return df.select("*", *[total.select(c).scalar().alias(c) for c in total.columns])
 
 
 def clean_categories(categories: Column) -> Column:
