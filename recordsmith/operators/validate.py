@@ -42,6 +42,9 @@ class Rules:
     datetime_text: str
     # REPEATED STRING fields that accept one comma-separated text instead of a list.
     split_fields: frozenset[str] = field(default_factory=lambda: frozenset({"categories"}))
+    # Treat absent or null optional fields as some stream consumers did: text fields get the
+    # text None, booleans false, and numbers, date-times and lists reject the record.
+    legacy_nulls: bool = False
 
 
 BATCH = Rules("batch", unwrap_body=False, lenient_boolean=False, datetime_text=C.BATCH_DATETIME_TEXT)
@@ -69,12 +72,36 @@ def scalar_value(f: Field, v: str, k: str, rules: Rules) -> str:
     return C.to_string(v, k)
 
 
-def _with_mode(f: Field, v: str, path: str, err: str, present: str | None = None) -> str:
+NULL_REJECTING = frozenset({"INTEGER", "FLOAT", "NUMERIC", "TIMESTAMP", "DATETIME"})
+
+
+def _missing_value(f: Field, rules: Rules) -> str:
+    """Value of an absent or null optional field."""
+    if rules.legacy_nulls and not f.repeated and not f.is_record:
+        if f.type == "BOOLEAN":
+            return "false"
+        if f.type == "STRING":
+            return "'None'"
+    return "NULL"
+
+
+def _missing_error(f: Field, path: str, rules: Rules) -> str:
+    """Error of an absent or null optional field."""
+    if rules.legacy_nulls and f.repeated:
+        return C.error(C.EXPECTED_LIST, path, "'got null'")
+    if rules.legacy_nulls and f.type in NULL_REJECTING and not f.is_record:
+        return C.error(C.BAD_VALUE, path, C.q(f"expected {f.type}, got null"))
+    return C.no_error()
+
+
+def _with_mode(f: Field, v: str, path: str, err: str, present: str | None = None,
+               rules: Rules | None = None) -> str:
     """Apply the field's mode: an absent or null required field fails, an optional one is fine."""
     present = present or C.present(v)
     if f.required:
         return f"CASE WHEN NOT {present} THEN {C.error(C.MISSING_REQUIRED, path)} ELSE {err} END"
-    return f"CASE WHEN {present} THEN {err} END"
+    missing = _missing_error(f, path, rules) if rules else C.no_error()
+    return f"CASE WHEN {present} THEN {err} ELSE {missing} END"
 
 
 def _scalar_error(f: Field, v: str, value: str, path: str) -> str:
@@ -190,7 +217,8 @@ def _inline(f: Field, v: str, path: str, rules: Rules, names: _Names, element: b
         if element:
             # Null elements of a scalar list are kept as nulls.
             return val, f"CASE WHEN {C.present(v)} THEN {err} END"
-    return f"CASE WHEN {C.present(v)} THEN {val} END", _with_mode(f, v, path, err)
+    missing = _missing_value(f, rules) if not f.required else "NULL"
+    return f"CASE WHEN {C.present(v)} THEN {val} ELSE {missing} END", _with_mode(f, v, path, err, rules=rules)
 
 
 def convert(f: Field, v: str, path: str, rules: Rules) -> tuple[Column, Column]:
@@ -221,7 +249,7 @@ class _Staging:
         return self._index[names]
 
 
-def _staged_field(st: _Staging, f: Field, names: tuple[str, ...]) -> tuple[str, str]:
+def _staged_field(st: _Staging, f: Field, names: tuple[str, ...], rules: Rules) -> tuple[str, str]:
     """SQL for the value and error of a field from its staged columns."""
     i = st.index(names)
     v, present = f"__v{i}", f"__n{i}"
@@ -229,16 +257,16 @@ def _staged_field(st: _Staging, f: Field, names: tuple[str, ...]) -> tuple[str,
     if f.is_record and not f.repeated:
         values, errors = [], []
         for child in f.fields:
-            cval, cerr = _staged_field(st, child, names + (child.name,))
+            cval, cerr = _staged_field(st, child, names + (child.name,), rules)
             values.append(f"{C.q(child.name)}, {cval}")
             errors.append(cerr)
         obj = f"__o{i}"
         value = f"CASE WHEN {present} AND {obj} THEN named_struct({', '.join(values)}) END"
-        return value, _with_mode(f, v, path, _record_error(v, obj, path, errors), present)
+        return value, _with_mode(f, v, path, _record_error(v, obj, path, errors), present, rules)
     x = f"__x{i}"
     if f.repeated:
-        return f"{x}.v", _with_mode(f, v, path, f"{x}.e", present)
-    return x, _with_mode(f, v, path, _scalar_error(f, v, x, path), present)
+        return f"{x}.v", _with_mode(f, v, path, f"{x}.e", present, rules)
+    return x, _with_mode(f, v, path, _scalar_error(f, v, x, path), present, rules)
 
 
 def conform(
@@ -299,12 +327,14 @@ def conform(
         elif not f.is_record:
             # Text-valued fields convert the same way whatever their kind, so none is computed.
             k = "CAST(NULL AS STRING)" if _text_valued(f) else f"__k{i}"
-            sql = f"CAST(CASE WHEN __n{i} THEN {scalar_value(f, v, k, rules)} END AS {f.data_type().simpleString()})"
+            missing = "NULL" if f.required else _missing_value(f, rules)
+            sql = (f"CAST(CASE WHEN __n{i} THEN {scalar_value(f, v, k, rules)} ELSE {missing} END "
+                   f"AS {f.data_type().simpleString()})")
             xs.append(F.expr(sql).alias(f"__x{i}"))
     staged = staged.select("*", *xs)
     values, errors = [], []
     for f in fields:
-        val, err = _staged_field(st, f, (f.name,))
+        val, err = _staged_field(st, f, (f.name,), rules)
         values.append(f"{C.q(f.name)}, {val}")
         errors.append(err)
     got_root = f"concat('got ', coalesce({C.kind('__doc')}, 'null'))"

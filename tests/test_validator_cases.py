@@ -5,6 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+import dataclasses
+
 from recordsmith.operators.validate import BATCH, STREAM, conform
 from recordsmith.plans.schema import parse_schema_document
 from recordsmith.session import prepare
@@ -28,6 +30,9 @@ ORDER_SCHEMA = """{"fields": [
  {"name": "extra", "type": "GEOGRAPHY", "mode": "NULLABLE"}
 ]}"""
 FIELDS = parse_schema_document(ORDER_SCHEMA)
+LEGACY = dataclasses.replace(STREAM, name="stream-legacy", legacy_nulls=True)
+FULL = ('"order_id":1,"placed_at":1,"written":"2018-7-7 2:9:1","total":1,"price":1,'
+        '"part_ids":[1],"categories":[],"items":[]')
 
 # (record text, rules, expected error code, expected path, {field: expected value})
 CASES = [
@@ -91,6 +96,11 @@ CASES = [
     ('{"body":{"order_id":7}}', STREAM, None, None, {"order_id": 7}),
     ('{"body":{"order_id":7}}', BATCH, "MISSING_REQUIRED", "order_id", {}),
     ('{"body":"{\\"order_id\\":7}","order_id":3}', STREAM, None, None, {"order_id": 3}),
+    ("{" + FULL + "}", LEGACY, None, None, {"note": "None", "rush": False, "extra": None, "placed_on": None}),
+    ("{" + FULL + ',"note":null,"rush":null}', LEGACY, None, None, {"note": "None", "rush": False}),
+    ("{" + FULL.replace('"price":1,', "") + "}", LEGACY, "BAD_VALUE", "price", {}),
+    ("{" + FULL.replace('"part_ids":[1],', "") + "}", LEGACY, "EXPECTED_LIST", "part_ids", {}),
+    ("{" + FULL.replace('"price":1,', "") + "}", STREAM, None, None, {"price": None, "note": None, "rush": None}),
 ]
 
 
@@ -99,7 +109,7 @@ def outcomes(spark):
     """Validate every case in one job per rule set; results keyed by case number."""
     prepare(spark)
     out = {}
-    for rules in (BATCH, STREAM):
+    for rules in (BATCH, STREAM, LEGACY):
         rows = [(i, t) for i, (t, r, *_rest) in enumerate(CASES) if r is rules]
         df = spark.createDataFrame(rows, "case int, value string")
         for r in conform(df, FIELDS, rules).select("case", "error", "record").collect():
