@@ -34,7 +34,7 @@ def _text_features() -> list:
     ]
 
 
-def star_model(train: DataFrame, max_iter: int = 60, reg: float = 0.02) -> PipelineModel:
+def star_model(train: DataFrame, max_iter: int = 30, reg: float = 0.02) -> PipelineModel:
     """Fit a text to star-rating model on rows with ``text`` and integer ``stars`` 1 to 5."""
     data = train.where(F.col("text").isNotNull() & F.col("stars").between(1, 5)).select(
         "text", F.col("stars").cast("double").alias("label"))

@@ -125,6 +125,9 @@ def merge_keyed(spark: SparkSession, path: str, updates: DataFrame, key: str, bu
     changes nothing. The merged buckets are checkpointed to the shared checkpoint folder before
     they replace the old ones, because they are computed from the files being replaced.
     """
+    from recordsmith.session import work_dir
+
+    work_dir(spark)  # the merged buckets are checkpointed to the shared folder
     touched_df = updates.select(bucket_of(key, buckets).alias(BUCKET_COLUMN)).distinct()
     touched = [r[0] for r in touched_df.collect()]  # at most ``buckets`` small integers
     if not touched:
