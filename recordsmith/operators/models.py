@@ -24,6 +24,11 @@ from pyspark.sql import functions as F
 NUM_FEATURES = 1 << 16
 
 
+def _text():
+    """The text column for the tokenizer, never null even if the optimizer moves a filter after it."""
+    return F.coalesce(F.col("text"), F.lit("")).alias("text")
+
+
 def _text_features() -> list:
     return [
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}']+", toLowercase=True),
@@ -37,14 +42,15 @@ def _text_features() -> list:
 def star_model(train: DataFrame, max_iter: int = 30, reg: float = 0.02) -> PipelineModel:
     """Fit a text to star-rating model on rows with ``text`` and integer ``stars`` 1 to 5."""
     data = train.where(F.col("text").isNotNull() & F.col("stars").between(1, 5)).select(
-        "text", F.col("stars").cast("double").alias("label"))
+        _text(), F.col("stars").cast("double").alias("label"))
     lr = LogisticRegression(family="multinomial", maxIter=max_iter, regParam=reg, elasticNetParam=0.0)
     return Pipeline(stages=_text_features() + [lr]).fit(data)
 
 
 def predict_stars(model: PipelineModel, rows: DataFrame, *carry: str) -> DataFrame:
     """Predicted star rating (int 1 to 5) for rows with non-null text."""
-    scored = model.transform(rows.where(F.col("text").isNotNull()))
+    kept = rows.where(F.col("text").isNotNull())
+    scored = model.transform(kept.select(*carry, _text()))
     return scored.select(*carry, F.col("prediction").cast("int").alias("predicted_stars"))
 
 
@@ -55,13 +61,13 @@ def polarity_label(stars):
 
 def polarity_model(train: DataFrame, max_iter: int = 60, reg: float = 0.02) -> PipelineModel:
     data = train.where(F.col("text").isNotNull() & F.col("label").isNotNull()).select(
-        "text", F.col("label").cast("double").alias("label"))
+        _text(), F.col("label").cast("double").alias("label"))
     lr = LogisticRegression(family="binomial", maxIter=max_iter, regParam=reg)
     return Pipeline(stages=_text_features() + [lr]).fit(data)
 
 
 def score_polarity(model: PipelineModel, rows: DataFrame, *carry: str) -> DataFrame:
-    scored = model.transform(rows)
+    scored = model.transform(rows.select(*carry, _text()))
     return scored.select(*carry, vector_to_array("probability")[1].alias("p_positive"))
 
 
