@@ -48,7 +48,7 @@ def batch_ingest_business(spark: SparkSession, base: str) -> DataFrame:
     dest = Destination(f"{root}/business", f"{root}/error")
     lines = tables.read_input(spark, base, "business_lines")
     batch_ingest(spark, lines, fields, dest, BATCH)
-    return tables.read_table(spark, dest.table, [f.name for f in fields])
+    return tables.read_table(spark, dest.table, [f.name for f in fields], to_struct(fields))
 
 
 def batch_ingest_review_files(spark: SparkSession, base: str) -> DataFrame:
@@ -58,7 +58,7 @@ def batch_ingest_review_files(spark: SparkSession, base: str) -> DataFrame:
     dest = Destination(f"{root}/review", f"{root}/error")
     lines = tables.read_input(spark, base, "review_lines")
     batch_ingest(spark, lines, fields, dest, BATCH)
-    return tables.read_table(spark, dest.table, [f.name for f in fields])
+    return tables.read_table(spark, dest.table, [f.name for f in fields], to_struct(fields))
 
 
 def business_load_errors(spark: SparkSession, base: str) -> DataFrame:

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recordsmith.operators import current, reports, sessions, sketches
 from recordsmith.plans.ingest import review_fields
 from recordsmith.plans.jobs import Destination
+from recordsmith.plans.schema import to_struct
 from recordsmith.session import prepare, run_dir
 from recordsmith.sources import tables, topic
 from recordsmith.streaming import ingest as stream
@@ -27,6 +29,12 @@ def _review_columns(spark: SparkSession, base: str) -> list[str]:
     return [f.name for f in review_fields(spark, base)]
 
 
+def _read_loaded(spark: SparkSession, base: str, dest: Destination, columns: list[str]) -> DataFrame:
+    """The typed table a stream ingest wrote, readable even when no valid row arrived."""
+    schema = T.StructType(stream.CARRY_FIELDS + to_struct(review_fields(spark, base)).fields)
+    return tables.read_table(spark, dest.table, columns, schema)
+
+
 def _messages_stream(spark: SparkSession, base: str) -> DataFrame:
     prepare(spark)
     return topic.read_spool_table(spark, base, MESSAGES)
@@ -48,13 +56,13 @@ def _ingest(spark: SparkSession, base: str, name: str, dedup: bool, messages: Da
 def stream_ingest_reviews(spark: SparkSession, base: str) -> DataFrame:
     """Drain the review topic into fresh review and error tables; every delivery counts."""
     dest = _ingest(spark, base, "review_stream", dedup=False)
-    return tables.read_table(spark, dest.table, _review_columns(spark, base))
+    return _read_loaded(spark, base, dest, _review_columns(spark, base))
 
 
 def stream_ingest_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Drain the review topic loading each message id at most once."""
     dest = _ingest(spark, base, "review_stream_dedup", dedup=True)
-    return tables.read_table(spark, dest.table, ["message_id", "publish_time"] + _review_columns(spark, base))
+    return _read_loaded(spark, base, dest, ["message_id", "publish_time"] + _review_columns(spark, base))
 
 
 def review_stream_errors(spark: SparkSession, base: str) -> DataFrame:
@@ -80,7 +88,7 @@ def backfill_via_topic(spark: SparkSession, base: str) -> DataFrame:
     folder = f"{root}/topic"
     topic.publish(tables.read_input(spark, base, "review_lines"), folder)
     dest = _ingest(spark, base, "review_backfill_load", dedup=False, messages=topic.read_spool(spark, folder))
-    return tables.read_table(spark, dest.table, _review_columns(spark, base))
+    return _read_loaded(spark, base, dest, _review_columns(spark, base))
 
 
 def topic_redeliveries(spark: SparkSession, base: str) -> DataFrame:

@@ -79,8 +79,15 @@ def write_batch(df: DataFrame, path: str, batch_key: str) -> None:
     _write_partition(df, path, LOAD_COLUMN, batch_key)
 
 
-def read_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, columns: list[str] | None = None,
+               schema: T.StructType | None = None) -> DataFrame:
+    """Rows of a load table; with ``schema`` it also reads a table whose loads wrote no rows yet."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(T.StructType(
+            [T.StructField(f.name, _nullable(f.dataType), True) for f in schema.fields]
+            + [T.StructField(LOAD_COLUMN, T.StringType(), True)]))
+    df = reader.parquet(path)
     return df.select(*columns) if columns else df.drop(LOAD_COLUMN)
 
 
