@@ -91,3 +91,35 @@ def test_published_payloads_are_trimmed_utf8(spark, sf_small):
     assert len(out) == len(pdf)
     for row in pdf.itertuples():
         assert out[(row.source_file, row.line_no)] == row.value.strip().encode("utf-8")
+
+
+def test_keyed_merge_is_idempotent(spark):
+    import datetime as dt
+    import tempfile
+
+    from recordsmith.operators import current
+    from recordsmith.sources import tables
+
+    cols = ["review_id", "user_id", "business_id", "stars", "date", "text", "useful", "funny", "cool"]
+    t0 = dt.datetime(2024, 1, 1, 12, 0, 0)
+    # Made-up reviews: r1 is edited later, r2 only exists in history, r3 only arrives live.
+    hist = spark.createDataFrame(
+        [("r1", "u1", "b1", 2, t0, "old", 0, 0, 0), ("r2", "u2", "b1", 5, t0, "keep", 1, 0, 0)],
+        "review_id string, user_id string, business_id string, stars bigint, date timestamp_ntz, "
+        "text string, useful bigint, funny bigint, cool bigint")
+    live_rows = spark.createDataFrame(
+        [("r1", "u1", "b1", 4, t0 + dt.timedelta(days=1), "new", 0, 0, 0, dt.datetime(2026, 12, 1)),
+         ("r3", "u3", "b2", 3, t0, "fresh", 0, 0, 0, dt.datetime(2026, 12, 1))],
+        "review_id string, user_id string, business_id string, stars bigint, date timestamp_ntz, "
+        "text string, useful bigint, funny bigint, cool bigint, publish_time timestamp")
+    path = tempfile.mkdtemp(prefix="keyed-") + "/t"
+    tables.write_keyed(current.review_candidates(hist, cols, "history"), path, "review_id", 4)
+
+    def merge():
+        updates = current.resolve_reviews(current.review_candidates(live_rows, cols, "live"), cols)
+        tables.merge_keyed(spark, path, updates, "review_id", 4, lambda rows: current.resolve_reviews(rows, cols))
+        return sorted((r["review_id"], r["origin"], r["text"]) for r in spark.read.parquet(path).collect())
+
+    once = merge()
+    assert once == [("r1", "live", "new"), ("r2", "history", "keep"), ("r3", "live", "fresh")]
+    assert merge() == once
