@@ -91,3 +91,18 @@ def publish(lines: DataFrame, folder: str, text_col: str = "value") -> str:
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """Everything published to a spool folder, as a bounded table."""
     return spark.read.schema(MESSAGE_SCHEMA).parquet(folder)
+
+
+def publish_kafka(lines: DataFrame, bootstrap_servers: str, topic_name: str, text_col: str = "value") -> str:
+    """Write one Kafka record per line (key: message id, value: trimmed UTF-8 payload); returns the run id.
+
+    Needs the Kafka connector on the classpath.
+    """
+    run_id = uuid.uuid4().hex
+    messages = messages_from_lines(lines, run_id, text_col)
+    (messages.select(F.col("message_id").cast("string").alias("key"), F.col("data").alias("value"))
+     .write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers)
+     .option("topic", topic_name)
+     .save())
+    return run_id
