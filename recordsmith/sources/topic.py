@@ -70,7 +70,9 @@ def messages_from_lines(lines: DataFrame, run_id: str | None = None, text_col: s
     """One message per line: trimmed UTF-8 payload, a fresh id, the publish time and the line's origin."""
     run_id = run_id or uuid.uuid4().hex
     origin = [c for c in ("source_file", "line_no") if c in lines.columns]
-    ident: list[Column] = [F.lit(run_id)] + [F.col(c) for c in origin]
+    # The id hashes the run with the line's origin; lines without one use their position in the run.
+    where = [F.col(c) for c in origin] if len(origin) == 2 else [F.monotonically_increasing_id()]
+    ident: list[Column] = [F.lit(run_id)] + where
     attrs = F.create_map(*[x for c in origin for x in (F.lit(c), F.col(c).cast("string"))]) if origin else \
         F.lit(None).cast("map<string,string>")
     return lines.select(
