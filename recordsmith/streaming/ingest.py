@@ -4,7 +4,8 @@ Deliveries are validated with the stream rules by the same projection the batch
 micro-batch is validated once (persisted), then written to both tables as that batch's
 partition, so a replay after a crash, even between the two writes, adds nothing twice. With
 ``dedup`` each message id is loaded at most once: seen ids are kept as streaming state in the
-checkpoint, so redeliveries are dropped however late they arrive, and across restarts.
+checkpoint's state store, so redeliveries are dropped however late they arrive, and across
+restarts.
 """
 
 from __future__ import annotations

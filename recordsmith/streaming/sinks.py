@@ -24,10 +24,13 @@ STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def prepare_streaming(spark: SparkSession) -> None:
-    """Keep large streaming state (seen message ids, running totals) on local disk via RocksDB,
-    unless the session already names a state store provider."""
-    if not spark.conf.get(STATE_STORE_PROVIDER, None):
+def prepare_streaming(spark: SparkSession, rocksdb: bool = False) -> None:
+    """Optionally keep large streaming state (seen message ids, running totals) in RocksDB.
+
+    By default the session's state store provider is left as configured; clusters with large
+    state should name the RocksDB provider in their session settings (see the README).
+    """
+    if rocksdb and not spark.conf.get(STATE_STORE_PROVIDER, None):
         spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
 
 
