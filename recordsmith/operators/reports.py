@@ -591,3 +591,32 @@ def city_name_variants(b: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("city")).alias("spellings"),
         F.sum("n").alias("business_rows"),
     ).where(F.size("spellings") >= 2))
+
+
+# Opening-hours text of one day: "H:M-H:M", 1 or 2 digit fields.
+HOURS_TEXT = r"^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})$"
+
+
+def day_open_minutes(text: Column) -> Column:
+    """Minutes open on one day from its hours text; a close at or before the opening runs past midnight.
+
+    Null when the text is null or does not name valid times (hours 0 to 23, minutes 0 to 59).
+    """
+    parts = [F.regexp_extract(text, HOURS_TEXT, i).cast("int") for i in range(1, 5)]
+    oh, om, ch, cm = parts
+    valid = text.rlike(HOURS_TEXT) & (oh <= 23) & (ch <= 23) & (om <= 59) & (cm <= 59)
+    opens, closes = oh * 60 + om, ch * 60 + cm
+    return F.when(valid, F.when(closes > opens, closes - opens).otherwise(closes + 1440 - opens))
+
+
+def weekly_open_hours(b: DataFrame) -> DataFrame:
+    """Per business row: days with hours, total weekly open minutes, and day texts that do not parse."""
+    h = F.col("hours")
+    minutes = [day_open_minutes(h[d]) for d in WEEK_DAYS]
+    listed = [h[d].isNotNull() for d in WEEK_DAYS]
+    return b.select(
+        "business_id",
+        sum((c.cast("int") for c in listed), F.lit(0)).alias("days_listed"),
+        sum((F.coalesce(m, F.lit(0)) for m in minutes), F.lit(0)).cast("bigint").alias("weekly_open_minutes"),
+        sum(((l & m.isNull()).cast("int") for l, m in zip(listed, minutes)), F.lit(0)).alias("unparsed_days"),
+    )

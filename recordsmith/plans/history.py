@@ -177,3 +177,8 @@ def approx_review_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def review_sample_by_stars(spark: SparkSession, base: str) -> DataFrame:
     """A reproducible 1% sample of review ids, all rows of each kept id, stratified by stars."""
     return sketches.sample_by_key(_r(spark, base), "review_id", 0.01, seed=17)
+
+
+def weekly_open_hours(spark: SparkSession, base: str) -> DataFrame:
+    """Per loaded business row, weekly opening minutes parsed from its hours texts."""
+    return reports.weekly_open_hours(_b(spark, base))
