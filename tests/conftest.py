@@ -39,3 +39,9 @@ def sf_small(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf_tiny(data_root) -> str:
     return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def both_scales(request, data_root) -> str:
+    """The small scale and the odd-rows copy (nulls, repeated rows, repeated keys)."""
+    return str(data_root / request.param)

@@ -15,9 +15,9 @@ def _key(v):
     return json.dumps(v, sort_keys=True, default=str)
 
 
-def test_review_current_winners_and_versions(spark, sf_small):
-    out = {r["review_id"]: r for r in history.review_current(spark, sf_small).collect()}
-    pdf = pd.read_parquet(f"{sf_small}/review_history.parquet")
+def test_review_current_winners_and_versions(spark, both_scales):
+    out = {r["review_id"]: r for r in history.review_current(spark, both_scales).collect()}
+    pdf = pd.read_parquet(f"{both_scales}/review_history.parquet")
     assert len(out) == pdf["review_id"].nunique()
     for rid, g in pdf.groupby("review_id", dropna=False):
         rows = [tuple(None if pd.isna(x) else x for x in r) for r in g.itertuples(index=False)]
@@ -35,9 +35,9 @@ def _valid_new_rows(spark, base):
             for r in valid.select("source_file", "line_no", "record").collect()]
 
 
-def test_business_snapshot_rules(spark, sf_small):
-    new = _valid_new_rows(spark, sf_small)
-    hist = [r.asDict(recursive=True) for r in spark.read.parquet(f"{sf_small}/business_history.parquet").collect()]
+def test_business_snapshot_rules(spark, both_scales):
+    new = _valid_new_rows(spark, both_scales)
+    hist = [r.asDict(recursive=True) for r in spark.read.parquet(f"{both_scales}/business_history.parquet").collect()]
     expected = {}
     for sf, ln, rec in new:
         cur = expected.get(rec["business_id"])
@@ -56,13 +56,13 @@ def test_business_snapshot_rules(spark, sf_small):
         if bid not in expected:
             expected[bid] = (None, "history", h["review_count"], h["stars"])
     got = {r["business_id"]: (r["source"], r["review_count"], r["stars"])
-           for r in ingest.business_current_snapshot(spark, sf_small).collect()}
+           for r in ingest.business_current_snapshot(spark, both_scales).collect()}
     assert got == {k: v[1:] for k, v in expected.items()}
 
 
-def test_delivery_change_rules(spark, sf_small):
-    new = _valid_new_rows(spark, sf_small)
-    hist = [r.asDict(recursive=True) for r in spark.read.parquet(f"{sf_small}/business_history.parquet").collect()]
+def test_delivery_change_rules(spark, both_scales):
+    new = _valid_new_rows(spark, both_scales)
+    hist = [r.asDict(recursive=True) for r in spark.read.parquet(f"{both_scales}/business_history.parquet").collect()]
     latest, counts = {}, {}
     for sf, ln, rec in new:
         bid = rec["business_id"]
@@ -81,13 +81,13 @@ def test_delivery_change_rules(spark, sf_small):
         else:
             status = "changed"
         expected[bid] = (status, counts[bid])
-    got = {r["business_id"]: (r["status"], r["new_rows"]) for r in ingest.delivery_change_summary(spark, sf_small).collect()}
+    got = {r["business_id"]: (r["status"], r["new_rows"]) for r in ingest.delivery_change_summary(spark, both_scales).collect()}
     assert got == expected
 
 
-def test_published_payloads_are_trimmed_utf8(spark, sf_small):
-    out = {(r["source_file"], r["line_no"]): bytes(r["payload"]) for r in live.publish_review_file(spark, sf_small).collect()}
-    pdf = pd.read_parquet(f"{sf_small}/review_lines.parquet")
+def test_published_payloads_are_trimmed_utf8(spark, both_scales):
+    out = {(r["source_file"], r["line_no"]): bytes(r["payload"]) for r in live.publish_review_file(spark, both_scales).collect()}
+    pdf = pd.read_parquet(f"{both_scales}/review_lines.parquet")
     assert len(out) == len(pdf)
     for row in pdf.itertuples():
         assert out[(row.source_file, row.line_no)] == row.value.strip().encode("utf-8")
