@@ -47,9 +47,9 @@ def test_sessions_match_brute_force(spark):
     assert got == brute_sessions(rows)
 
 
-def test_approx_distinct_within_bound(spark, sf_small):
-    approx = history.approx_distinct_reviewers(spark, sf_small)
-    r = spark.read.parquet(f"{sf_small}/review_history.parquet")
+def test_approx_distinct_within_bound(spark, both_scales):
+    approx = history.approx_distinct_reviewers(spark, both_scales)
+    r = spark.read.parquet(f"{both_scales}/review_history.parquet")
     exact = r.groupBy("business_id").agg(F.countDistinct("user_id").alias("n"))
     joined = approx.join(exact, "business_id", "full")
     assert joined.where(F.col("n").isNull() | F.col("approx_reviewers").isNull()).count() == 0
@@ -57,9 +57,9 @@ def test_approx_distinct_within_bound(spark, sf_small):
     assert bad.count() == 0
 
 
-def test_quantiles_within_rank_error(spark, sf_small):
-    q = {r["stars"]: r for r in history.approx_review_length_quantiles(spark, sf_small).collect()}
-    r = spark.read.parquet(f"{sf_small}/review_history.parquet").where(F.col("text").isNotNull())
+def test_quantiles_within_rank_error(spark, both_scales):
+    q = {r["stars"]: r for r in history.approx_review_length_quantiles(spark, both_scales).collect()}
+    r = spark.read.parquet(f"{both_scales}/review_history.parquet").where(F.col("text").isNotNull())
     lengths = {}
     for row in r.select("stars", F.char_length("text").alias("n")).collect():
         lengths.setdefault(row["stars"], []).append(row["n"])
@@ -73,11 +73,11 @@ def test_quantiles_within_rank_error(spark, sf_small):
             assert sum(x < v for x in values) <= (p + 0.01) * n
 
 
-def test_sample_is_stable_and_whole(spark, sf_small):
-    a = history.review_sample_by_stars(spark, sf_small)
-    b = history.review_sample_by_stars(spark, sf_small).repartition(7)
+def test_sample_is_stable_and_whole(spark, both_scales):
+    a = history.review_sample_by_stars(spark, both_scales)
+    b = history.review_sample_by_stars(spark, both_scales).repartition(7)
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
-    r = spark.read.parquet(f"{sf_small}/review_history.parquet")
+    r = spark.read.parquet(f"{both_scales}/review_history.parquet")
     kept = a.select("review_id").distinct()
     # Every row of a kept id is in the sample.
     assert r.join(kept, "review_id").count() == a.count()
