@@ -69,6 +69,7 @@ FROM business_history GROUP BY state, city
 
 
 def geo(b: DataFrame) -> DataFrame:
+    """Rows, distinct businesses and mean coordinates per (state, city) as stored."""
     return b.groupBy("state", "city").agg(
         F.count(F.lit(1)).alias("business_rows"),
         F.countDistinct("business_id").alias("distinct_businesses"),
@@ -90,6 +91,7 @@ def month_of(ts: Column) -> Column:
 
 
 def review_trend(r: DataFrame) -> DataFrame:
+    """Rows, distinct reviews and mean stars per calendar month of the written date."""
     return r.groupBy(month_of(F.col("date")).alias("month")).agg(
         F.count(F.lit(1)).alias("review_rows"),
         F.countDistinct("review_id").alias("distinct_reviews"),
@@ -144,6 +146,7 @@ FROM review_history
 
 
 def engagement(r: DataFrame) -> DataFrame:
+    """Mean useful, funny and cool votes (each ignoring its nulls) and rows with all three votes."""
     all_votes = F.col("useful").isNotNull() & F.col("funny").isNotNull() & F.col("cool").isNotNull()
     return r.agg(
         F.avg("useful").alias("avg_useful"),
@@ -211,6 +214,7 @@ FROM biz LEFT JOIN rev ON biz.business_id = rev.business_id
 
 
 def business_details(b: DataFrame, r: DataFrame) -> DataFrame:
+    """Per business id: review metrics (zero when it has none) and its largest listed stars."""
     biz = b.groupBy("business_id").agg(F.max("stars").alias("max_listed_stars"))
     rev = r.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("review_rows"),
@@ -239,6 +243,7 @@ FROM biz JOIN rev ON biz.business_id = rev.business_id
 
 
 def business_vs_review_stars(b: DataFrame, r: DataFrame) -> DataFrame:
+    """Largest listed stars against the mean review stars, for businesses with both."""
     biz = b.where(F.col("stars").isNotNull()).groupBy("business_id").agg(F.max("stars").alias("listed_stars"))
     rev = r.groupBy("business_id").agg(F.count(F.lit(1)).alias("review_rows"), F.avg("stars").alias("avg_review_stars"))
     return biz.join(rev, "business_id").select(
@@ -257,6 +262,7 @@ FROM review_history GROUP BY user_id
 
 
 def user_activity(r: DataFrame) -> DataFrame:
+    """Per reviewer: rows, distinct reviews and businesses, mean stars, first and last date."""
     return r.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("review_rows"),
         F.countDistinct("review_id").alias("distinct_reviews"),
@@ -275,6 +281,7 @@ FROM review_history GROUP BY 1, 2
 
 
 def stars_by_weekday_hour(r: DataFrame) -> DataFrame:
+    """Rows and mean stars per ISO weekday (1 = Monday) and hour of the written date."""
     return r.groupBy(
         (F.weekday("date") + 1).cast("int").alias("weekday"), F.hour("date").cast("int").alias("hour")
     ).agg(F.count(F.lit(1)).alias("review_rows"), F.avg("stars").alias("avg_stars"))
@@ -344,6 +351,7 @@ FROM review_history GROUP BY stars
 
 
 def review_length_stats(r: DataFrame) -> DataFrame:
+    """Per stars value: rows, rows without text, mean and largest text length in code points."""
     n = F.char_length("text")
     return r.groupBy("stars").agg(
         F.count(F.lit(1)).alias("review_rows"),
@@ -361,6 +369,7 @@ FROM review_history GROUP BY stars
 
 
 def votes_by_stars(r: DataFrame) -> DataFrame:
+    """Per stars value: rows, vote sums (0 when all null) and mean useful votes."""
     return r.groupBy("stars").agg(
         F.count(F.lit(1)).alias("review_rows"),
         F.coalesce(F.sum("useful"), F.lit(0)).cast("bigint").alias("sum_useful"),
@@ -384,6 +393,7 @@ FROM business_history GROUP BY state
 
 
 def amenity_shares(b: DataFrame) -> DataFrame:
+    """Per state: rows and the share of rows offering take-out and each kind of parking."""
     def share(c: Column, name: str) -> Column:
         return (F.count(F.when(c, 1)) / F.count(F.lit(1))).alias(name)
 
@@ -548,6 +558,7 @@ FROM review_history GROUP BY ALL HAVING count(*) >= 2
 
 
 def review_duplicate_rows(r: DataFrame) -> DataFrame:
+    """Groups of identical review rows (null equal to null) with two or more copies."""
     return (r.groupBy(*REVIEW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
