@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordsmith.llm.work import map_texts, partitions, saved, slices
+from recordsmith.llm.work import batched, map_texts, partitions, saved, slices
 
 #: How the rank files' texts are split into pre-tokens.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -79,7 +79,7 @@ def stitched(long: DataFrame, pattern: str = SPLIT, chunk: int = CHUNK, overlap:
     the text can be cut there. Chunks that never agree stay together in one piece.
     """
     given = long.select("row", F.col("text").cast("binary").alias("text"))
-    chunks = saved(given.mapInArrow(_cut(chunk, overlap), "row long, n int, chunk string").repartition(partitions(long), "row", "n"), "chunks")
+    chunks = saved(batched(given).mapInArrow(_cut(chunk, overlap), "row long, n int, chunk string").repartition(partitions(long), "row", "n"), "chunks")
     ends = chunks.mapInArrow(_boundaries(pattern, chunk), "row long, n int, head array<long>, tail array<long>")
     order = Window.partitionBy("row").orderBy("n")
     met = ends.withColumn("begin", F.array_min(F.array_intersect("head", F.lag("tail").over(order))))
@@ -120,4 +120,4 @@ def decode(coded: DataFrame, rank_file: str, pattern: str = SPLIT) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), pa.array(made, pa.binary())], names=["doc_id", "ids", "bytes"])
 
     kind = dict(coded.dtypes)["doc_id"]
-    return coded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids binary, bytes binary")
+    return batched(coded.select("doc_id", "ids")).mapInArrow(run, f"doc_id {kind}, ids binary, bytes binary")

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordsmith.llm import byte_pairs, exact_duplicates, mixing, simhash, toxicity
+from recordsmith.llm import (
+    byte_pairs, exact_duplicates, language, mixing, reputation, simhash, token_counts, toxicity, vectors)
 from recordsmith.sources.tables import read_input
 
 
@@ -59,3 +60,31 @@ def digests_of_tokens(docs: DataFrame, rank_file: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document encoded with the multilingual byte-level vocabulary and decoded again."""
     return digests_of_tokens(read_input(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
+def linked_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Embeddings with the same label and a cosine of at least 0.98, in groups."""
+    return vectors.near_vectors(read_input(spark, sf_dir, "embeddings"), cosine=0.98)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of each document, learnt from two of three documents, and whether it was held out."""
+    docs = read_input(spark, sf_dir, "documents")
+    found = language.identify(docs, language.train(docs.where(fold(3) != 1)))
+    return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def token_budget(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokens of each document under a vocabulary with word ends, and whether they exceed a context of 2048."""
+    counted = token_counts.count_tokens(read_input(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+#: (verdict, rule) of the URL list.
+URL_RULES = (
+    ("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
+
+
+def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page allowed or blocked by the URL list, else by its host's reputation under that list."""
+    return reputation.judge(read_input(spark, sf_dir, "pages"), URL_RULES)

@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordsmith.llm.work import map_texts, slices
+from recordsmith.llm.work import batched, map_texts, slices
 
 #: Labelled documents of each class that training reads at most, and bytes of the longest of them.
 SAMPLE_DOCUMENTS = 3000
@@ -169,4 +169,4 @@ def keep_clean(docs: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
                 texts = [(t or "").encode() for t in part.column("text").to_pylist()]
                 yield part.filter(pc.less(scores(texts)[0], least))
 
-    return docs.mapInArrow(run, docs.schema).select(*names)
+    return batched(docs).mapInArrow(run, docs.schema).select(*names)

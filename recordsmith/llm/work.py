@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from recordsmith.session import run_dir
 
 #: Bytes of text handed to Python code at once; longer texts come alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
+
+#: Bytes of rows sent to Python at once.
+BATCH_BYTES = 4 << 20
 
 #: Groups that `lookup` broadcasts. Any key with over a thousandth of all rows is among them.
 HOT_GROUPS = 1000
@@ -66,6 +69,15 @@ def take(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 
+def batched(df: DataFrame) -> DataFrame:
+    """`df`, of which Python code gets at most `BATCH_BYTES` (or one row) at a time.
+
+    By default it is 64 MB, of which a worker holds several copies. The setting stays in the session.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df
+
+
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Runs of rows with at most `most` bytes in a binary column, or one row."""
     begin = total = 0
@@ -97,4 +109,4 @@ def map_texts(docs: DataFrame, columns: str, start: Callable[[], Callable[[list[
                 made = compute(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column("key"), *[x if isinstance(x, pa.Array) else pa.array(x) for x in made]], names=names)
 
-    return given.mapInArrow(run, schema).withColumnRenamed("key", keep)
+    return batched(given).mapInArrow(run, schema).withColumnRenamed("key", keep)
