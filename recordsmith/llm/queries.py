@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsmith.llm import (
-    byte_pairs, exact_duplicates, language, mixing, reputation, simhash, token_counts, toxicity, vectors)
+    byte_pairs, exact_duplicates, language, mixing, repeated_spans, reputation, simhash, token_counts, toxicity, vectors)
 from recordsmith.sources.tables import read_input
 
 
@@ -88,3 +88,8 @@ URL_RULES = (
 def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each page allowed or blocked by the URL list, else by its host's reputation under that list."""
     return reputation.judge(read_input(spark, sf_dir, "pages"), URL_RULES)
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the passages of 50 bytes or more that an earlier one has."""
+    return repeated_spans.remove_repeats(read_input(spark, sf_dir, "documents"), length=50)
