@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from recordsmith.llm.work import batched, map_texts
+from recordsmith.llm.work import map_texts
 
-#: Words in the broadcast table, documents looked at to fill it, and words a worker's cache holds beside it.
-FREQUENT, SAMPLE_DOCUMENTS, CACHED = 1 << 15, 2000, 1 << 18
+#: Words in the broadcast table, and words a worker's cache holds beside it.
+FREQUENT, CACHED = 1 << 15, 1 << 18
+
+#: Documents looked at to fill the table, and bytes of the longest of them.
+SAMPLE_DOCUMENTS, SAMPLE_TEXT = 2000, 1 << 14
 
 #: Longer words are counted each time and never kept.
 LONGEST = 64
@@ -32,25 +34,15 @@ def _tokenizer(path: str) -> Tokenizer:
 
 
 def frequent_lengths(docs: DataFrame, path: str) -> dict[bytes, int]:
-    """Token counts of the most frequent words of a sample of documents.
+    """Token counts of the most frequent words of a few documents.
 
-    The table only saves time: a word that it lacks is encoded where it is met. Each task counts its
-    own words and returns at most `FREQUENT` of them, so no word is shuffled.
+    The table only saves time: a word that it lacks is encoded where it is met. Reads just enough of
+    the table to fill the sample, and shuffles nothing.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                seen.update(w for w in text.split() if len(w) <= LONGEST)
-        top = seen.most_common(FREQUENT)
-        yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in top], pa.binary()), pa.array([n for _, n in top], pa.int64())], names=["word", "n"])
-
-    texts = docs.where("text is not null").select(F.col("text").cast("binary").alias("text")).limit(SAMPLE_DOCUMENTS)
-    total: Counter = Counter()
-    for word, n in batched(texts).mapInArrow(run, "word binary, n long").collect():
-        total[bytes(word)] += n
-    words = [w for w, _ in total.most_common(FREQUENT)]
+    seen: Counter = Counter()
+    for (text,) in docs.where(F.octet_length("text") <= SAMPLE_TEXT).select(F.col("text").cast("binary")).take(SAMPLE_DOCUMENTS):
+        seen.update(w for w in bytes(text).split() if len(w) <= LONGEST)
+    words = [w for w, _ in seen.most_common(FREQUENT)]
     return dict(zip(words, _lengths(_tokenizer(path), words)))
 
 
