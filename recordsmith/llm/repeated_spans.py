@@ -22,7 +22,7 @@ from recordsmith.llm.work import batched, map_texts, partitions, saved
 ANCHOR = 16
 
 #: Bytes of a shard with a transform of its own, and of all strings merged at once.
-SHARD, BLOCK = 1 << 18, 1 << 20
+SHARD, BLOCK = 1 << 16, 1 << 18
 
 #: Odd multiplier of the rolling hash, and a random number for each byte value.
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -89,7 +89,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of runs sorted by (anchor, whole, doc), those that other documents may share.
 
     `copy` marks a run whose whole text an earlier document has: all its strings are repeats. Other
-    runs pass on when their anchor has several texts; at a batch's ends, where that is not known, always.
+    runs pass on when their anchor has several texts and documents; at a batch's ends, where that is not known, always.
     """
     before = (None, None, None)
     for batch in batches:
@@ -103,7 +103,8 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first[0] = before[2]
         first = first[np.cumsum(new_text) - 1]
         group = np.cumsum(new_anchor) - 1
-        several = np.bincount(group, new_text) > 1
+        begins = np.flatnonzero(new_anchor)
+        several = (np.bincount(group, new_text) > 1) & (np.minimum.reduceat(doc, begins) < np.maximum.reduceat(doc, begins))
         several[[0, -1]] = True
         copy = doc > first
         keep = copy | several[group]
@@ -113,14 +114,19 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def transform(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Order of all rotations of a text by their first `depth` symbols or more, and the symbol before each."""
-    rank, known, order = text.astype(np.uint64), 1, np.arange(len(text))
-    while known < depth:
-        pairs = rank << np.uint64(32) | np.roll(rank, -known)
-        order = np.argsort(pairs, kind="stable")
-        ranked = pairs[order]
-        rank = np.empty_like(rank)
-        rank[order] = np.cumsum(np.r_[0, ranked[1:] != ranked[:-1]]).astype(np.uint64)
-        known *= 2
+    # Eight symbols make the first key; each round then joins the ranks of two neighbouring stretches.
+    keys, known = text.astype(np.uint64), 1
+    while known < 8:
+        keys, known = keys << np.uint64(8 * known) | np.roll(keys, -known), known * 2
+    while True:
+        order = np.argsort(keys)
+        ranked = keys[order]
+        new = np.r_[False, ranked[1:] != ranked[:-1]]
+        if known >= depth or new.sum() == len(text) - 1:
+            break
+        rank = np.empty_like(keys)
+        rank[order] = np.cumsum(new).astype(np.uint64)
+        keys, known = rank << np.uint64(32) | np.roll(rank, -known), known * 2
     return order, text[order - 1]
 
 
@@ -134,7 +140,7 @@ def interleave(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.nda
     source = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s) for s in shards])
     interval, intervals = np.zeros(len(source), np.int32), 1
     for _ in range(depth):
-        merged = np.empty(len(source), np.uint16)
+        merged = np.empty(len(source), np.uint8)
         for i, shard in enumerate(shards):
             merged[source == i] = shard
         order = np.argsort(merged, kind="stable")
@@ -150,10 +156,10 @@ def repeats(strings: list[bytes], docs: np.ndarray, length: int) -> list[np.ndar
     """For each string, which of its `length`-byte substrings a string of an earlier document has too."""
     sizes = np.array([len(s) for s in strings])
     begins = np.cumsum(sizes + 1) - sizes - 1
-    text = np.zeros(int(sizes.sum()) + len(strings), np.uint16)
+    text = np.zeros(int(sizes.sum()) + len(strings), np.uint8)
     inside = np.ones(len(text), bool)
     inside[begins + sizes] = False
-    text[inside] = np.frombuffer(b"".join(strings), np.uint8).astype(np.uint16) + 1
+    text[inside] = np.frombuffer(b"".join(strings), np.uint8) + 1  # UTF-8 has no byte 255; 0 ends a string
     owner = np.repeat(np.arange(len(strings)), sizes + 1)
     cuts = begins[np.searchsorted(begins, np.arange(0, len(text), max(SHARD, len(text) // 200)))[1:].clip(max=len(begins) - 1)]
     edges = np.unique(np.r_[0, cuts, len(text)])
@@ -174,16 +180,19 @@ def repeats(strings: list[bytes], docs: np.ndarray, length: int) -> list[np.ndar
 
 
 def _strings(length: int):
-    """Cut the texts of open runs out of their documents."""
+    """Cut the texts of open runs out of their documents; a text that a document repeats comes once, with all its places."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
         for batch in batches:
             for row in batch.to_pylist():
-                text, runs = unpack.decompress(row["packed"]), row["runs"]
+                text, places = unpack.decompress(row["packed"]), {}
+                for run in row["runs"]:
+                    string = text[run["at"] : run["at"] + run["n"] + length - 1]
+                    places.setdefault((run["anchor"], string), []).append(run["at"])
                 yield pa.RecordBatch.from_pydict({
-                    "anchor": [r["anchor"] for r in runs], "doc": [row["doc"]] * len(runs), "text_key": [row["text_key"]] * len(runs),
-                    "at": pa.array([r["at"] for r in runs], pa.int32()), "string": [text[r["at"] : r["at"] + r["n"] + length - 1] for r in runs]})
+                    "anchor": [a for a, _ in places], "doc": [row["doc"]] * len(places), "text_key": [row["text_key"]] * len(places),
+                    "at": pa.array(places.values(), pa.list_(pa.int32())), "string": [s for _, s in places]})
 
     return run
 
@@ -195,9 +204,9 @@ def _merge(length: int):
         def settled(rows: list[tuple]) -> pa.RecordBatch:
             out = []
             if len(rows) > 1:
-                for (_, doc, key, at, _), found in zip(rows, repeats([r[4] for r in rows], np.array([r[1] for r in rows]), length)):
+                for (_, doc, key, places, _), found in zip(rows, repeats([r[4] for r in rows], np.array([r[1] for r in rows]), length)):
                     edges = np.flatnonzero(np.diff(np.r_[False, found, False]))
-                    out += [(doc, key, at + a, b - a, None) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())]
+                    out += [(doc, key, at + a, b - a, None) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()) for at in places]
             return batch_of(out)
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
@@ -217,7 +226,7 @@ def _merge(length: int):
                 group.append(row)
                 group_size += len(row[4])
                 if large or group_size > BLOCK:
-                    yield batch_of([(doc, key, at, 0, string) for _, doc, key, at, string in group])
+                    yield batch_of([(doc, key, at, 0, string) for _, doc, key, places, string in group for at in places])
                     group, group_size, large = [], 0, True
         yield settled(done + group)
 
@@ -259,7 +268,7 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     # Of equal texts only the earliest is compared with other texts of its anchor.
     open_runs = shared.where("not copy").groupBy("doc", "text_key").agg(F.collect_list(F.struct("anchor", "at", "n")).alias("runs"))
     found = open_runs.join(packed(docs).drop("doc_id").dropDuplicates(["doc", "text_key"]), ["doc", "text_key"])
-    strings = batched(found).mapInArrow(_strings(length), "anchor long, doc long, text_key long, at int, string binary")
+    strings = batched(found).mapInArrow(_strings(length), "anchor long, doc long, text_key long, at array<int>, string binary")
     merged = batched(strings.repartition(n, "anchor").sortWithinPartitions("anchor")).mapInArrow(_merge(length), f"{SPAN}, string binary")
     merged = saved(merged, "merged")
     # An anchor with very many different texts: its strings are dealt again one by one.

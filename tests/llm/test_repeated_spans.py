@@ -59,7 +59,7 @@ def test_odd_texts(spark, monkeypatch, block):
 
 def test_merged_transforms_sort_all_suffixes():
     pick = np.random.default_rng(1)
-    shards = [np.r_[pick.integers(1, 4, n), 0].astype(np.uint16) for n in (200, 90, 350)]
+    shards = [np.r_[pick.integers(1, 4, n), 0].astype(np.uint8) for n in (200, 90, 350)]
     made = [transform(s, 12) for s in shards]
     source, interval = interleave([symbols for _, symbols in made], 12)
     taken, merged = [iter(order) for order, _ in made], []
