@@ -31,11 +31,12 @@ BAD_ENCODING = "BAD_ENCODING"
 NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# \z, not $: a final line break is no part of a date. There is no year 0.
+DATE_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # Batch date-times: space or 'T' between date and time, optional fraction.
-BATCH_DATETIME_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(\.[0-9]+)?$"
+BATCH_DATETIME_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(\.[0-9]+)?\z"
 # Stream date-times: exactly year-month-day hour:minute:second with one space.
-STREAM_DATETIME_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+STREAM_DATETIME_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 # Leading or trailing Unicode white space (tabs, no-break spaces, line breaks).
 OUTER_WHITE_SPACE = r"(?U)^\s+|\s+$"
 # Epoch seconds that stay within years 1 to 9999.

@@ -35,7 +35,7 @@ def _text_features() -> list:
         NGram(n=2, inputCol="tokens", outputCol="pairs"),
         SQLTransformer(statement="SELECT *, concat(tokens, pairs) AS terms FROM __THIS__"),
         HashingTF(inputCol="terms", outputCol="tf", numFeatures=NUM_FEATURES),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        IDF(inputCol="tf", outputCol="features"),
     ]
 
 

@@ -99,6 +99,22 @@ def review_trend(r: DataFrame) -> DataFrame:
     )
 
 
+GRAINS = ("day", "week", "quarter", "year")
+
+
+def review_trend_by_grain(r: DataFrame) -> DataFrame:
+    """Reviews and mean stars per day, week (from Monday), quarter and year of the written date.
+
+    Reviews are reduced to days first, and the coarser periods are sums over days.
+    """
+    days = r.groupBy(F.col("date").cast("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.count("stars").alias("rated"), F.sum("stars").alias("stars"))
+    starts = [F.struct(F.lit(g).alias("grain"), (F.col("day") if g == "day" else F.trunc("day", g)).alias("start")) for g in GRAINS]
+    return days.withColumn("p", F.explode(F.array(*starts))).groupBy(
+        F.col("p.grain").alias("grain"), F.col("p.start").alias("period_start")).agg(
+        F.sum("n").alias("reviews"), F.try_divide(F.sum("stars"), F.sum("rated")).alias("avg_stars"))
+
+
 CATEGORIES_SQL = """
 WITH cats AS (
   SELECT DISTINCT rid, trim(c, ' \t\n\r') AS category, stars

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordsmith.functions.coerce import ntz_as_utc
+
 
 def sessionize(df: DataFrame, key: str, ts: str, gap_minutes: int = 30) -> DataFrame:
     """One row per session: key, session_start, session_end (last event plus the gap), reviews."""
@@ -28,9 +30,9 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_minutes: int = 30) -> DataF
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
     points = (df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
               .groupBy(key, ts).agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("bucket", F.date_trunc("HOUR", F.col(ts))))
+              .withColumn("bucket", F.floor(F.unix_seconds(ntz_as_utc(F.col(ts))) / 3600)))
     previous_hour_last = points.groupBy(key, "bucket").agg(F.max(ts).alias("prev_bucket_last")).select(
-        key, (F.col("bucket") + F.expr("INTERVAL 1 HOUR")).alias("bucket"), "prev_bucket_last")
+        key, (F.col("bucket") + 1).alias("bucket"), "prev_bucket_last")
     in_bucket = Window.partitionBy(key, "bucket").orderBy(ts)
     prev = F.coalesce(F.lag(ts).over(in_bucket), F.col("prev_bucket_last"))
     flagged = points.join(previous_hour_last, [key, "bucket"], "left").withColumn(

@@ -3,18 +3,13 @@
 For categories a and b, ``shared`` is the number of reviewers who reviewed businesses carrying
 both, and ``jaccard`` is shared over the size of the union of the two reviewer sets.
 
-Each reviewer's set of categories becomes a sparse 0/1 vector (CountVectorizer, binary). For a
-category a, summing the vectors of its reviewers gives, at position b, the number of reviewers
-in both a and b. The sums are an ordinary partially aggregated group-by on a, so a reviewer
-with many categories contributes one vector per category and no per-reviewer pair list is ever
-built. The category vocabulary (one entry per distinct category) is the only thing collected.
+Each reviewer's distinct categories, sorted, give one row per pair, and pairs are counted with
+partial aggregation. A reviewer's categories are bounded by the category list, whatever the number
+of reviews, and only pairs that occur are ever counted.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,25 +25,15 @@ def reviewer_categories(b: DataFrame, r: DataFrame) -> DataFrame:
 
 
 def category_similarity(b: DataFrame, r: DataFrame) -> DataFrame:
+    """Shared reviewers and Jaccard similarity of every two categories with a common reviewer."""
     uc = reviewer_categories(b, r)
-    per_user = uc.groupBy("user_id").agg(F.collect_list("category").alias("cats"))
-    cv = CountVectorizer(inputCol="cats", outputCol="vec", binary=True, minDF=1.0, vocabSize=1 << 20).fit(per_user)
-    vocab = cv.vocabulary
-    vectors = cv.transform(per_user).select("user_id", "vec")
-    sums = (uc.join(vectors, "user_id").groupBy("category")
-            .agg(Summarizer.sum(F.col("vec")).alias("counts")))
-    spark = b.sparkSession
-    index = spark.createDataFrame(list(enumerate(vocab)), "idx int, category string")
+    per_user = uc.groupBy("user_id").agg(F.sort_array(F.collect_list("category")).alias("cats"))
+    first = per_user.select("cats", F.posexplode("cats").alias("at", "category_a"))
+    pairs = first.select("category_a", F.explode(F.slice("cats", F.col("at") + 2, F.size("cats"))).alias("category_b"))
+    shared = pairs.groupBy("category_a", "category_b").agg(F.count(F.lit(1)).alias("shared"))
     totals = uc.groupBy("category").agg(F.count(F.lit(1)).alias("users"))
-    cells = (sums.select("category", F.posexplode(vector_to_array("counts")).alias("idx", "shared"))
-             .where(F.col("shared") > 0))
-    pairs = (cells.join(F.broadcast(index.withColumnRenamed("category", "category_b")), "idx")
-             .withColumnRenamed("category", "category_a")
-             .where(F.col("category_a") < F.col("category_b")))
-    ta = totals.select(F.col("category").alias("category_a"), F.col("users").alias("ua"))
-    tb = totals.select(F.col("category").alias("category_b"), F.col("users").alias("ub"))
-    return (pairs.join(ta, "category_a").join(tb, "category_b")
-            .select("category_a", "category_b", F.col("shared").cast("bigint").alias("shared"),
+    return (shared.join(totals.toDF("category_a", "ua"), "category_a").join(totals.toDF("category_b", "ub"), "category_b")
+            .select("category_a", "category_b", "shared",
                     (F.col("shared") / (F.col("ua") + F.col("ub") - F.col("shared"))).alias("jaccard")))
 
 

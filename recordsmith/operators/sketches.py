@@ -7,6 +7,8 @@ aggregate and their memory per group is fixed by the requested accuracy, not by
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,14 @@ from recordsmith.operators.reports import month_of
 
 
 def approx_distinct(df: DataFrame, key: str, item: str, rsd: float, alias: str) -> DataFrame:
-    """Estimated distinct ``item`` values per ``key`` with relative standard deviation ``rsd``."""
-    return df.groupBy(key).agg(F.approx_count_distinct(item, rsd).alias(alias))
+    """Estimated distinct ``item`` values per ``key`` with relative standard deviation ``rsd`` or less.
+
+    The sketch lists the values of small groups and is nearly exact for them; it only grows to its
+    full size, 2 ** k registers, for groups of thousands.
+    """
+    k = min(21, max(4, math.ceil(math.log2((1.04 / rsd) ** 2))))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(item, k))
+    return df.groupBy(key).agg(F.coalesce(estimate, F.lit(0)).cast("bigint").alias(alias))
 
 
 def approx_monthly_users(reviews: DataFrame, rsd: float = 0.005) -> DataFrame:

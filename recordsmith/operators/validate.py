@@ -56,7 +56,7 @@ def scalar_value(f: Field, v: str, k: str, rules: Rules) -> str:
     t = f.type
     if t == "INTEGER":
         return C.to_integer(v, k)
-    if t == "FLOAT":
+    if t in ("FLOAT", "BIGNUMERIC"):
         return C.to_float(v, k)
     if t == "NUMERIC":
         return C.to_float(v, k, target="decimal(38,9)")
@@ -72,7 +72,7 @@ def scalar_value(f: Field, v: str, k: str, rules: Rules) -> str:
     return C.to_string(v, k)
 
 
-NULL_REJECTING = frozenset({"INTEGER", "FLOAT", "NUMERIC", "TIMESTAMP", "DATETIME"})
+NULL_REJECTING = frozenset({"INTEGER", "FLOAT", "BIGNUMERIC", "NUMERIC", "TIMESTAMP", "DATETIME"})
 
 
 def _missing_value(f: Field, rules: Rules) -> str:
@@ -123,7 +123,7 @@ def _child_path(path: str, name: str) -> str:
     return f"concat({path}, {C.q('.' + name)})"
 
 
-TYPED_SCALARS = frozenset({"INTEGER", "FLOAT", "NUMERIC", "BOOLEAN", "TIMESTAMP", "DATETIME", "DATE"})
+TYPED_SCALARS = frozenset({"INTEGER", "FLOAT", "BIGNUMERIC", "NUMERIC", "BOOLEAN", "TIMESTAMP", "DATETIME", "DATE"})
 
 
 def _text_valued(f: Field) -> bool:
@@ -380,7 +380,8 @@ def error_message(code: Column, path: Column, detail: Column) -> Column:
 def error_table_rows(conformed: DataFrame, raw_col: str = "value", binary: bool = False) -> DataFrame:
     """Rejected records shaped as rows of the error table, stamped with the processing time."""
     raw = F.col(raw_col)
-    raw_text = F.when(F.expr(R.utf8_valid(f"`{raw_col}`")), raw.cast("string")) if binary else raw
+    # Bytes that are no text are kept as base64, so the message can be recovered.
+    raw_text = F.when(F.expr(R.utf8_valid(f"`{raw_col}`")), raw.cast("string")).otherwise(F.base64(raw)) if binary else raw
     return conformed.where(F.col("error").isNotNull()).select(
         F.col("error_id").alias("id"),
         error_message(F.col("error.code"), F.col("error.path"), F.col("error.detail")).alias("error_message"),

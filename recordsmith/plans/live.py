@@ -211,6 +211,12 @@ def report_history_plus_live(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def review_trend_by_grain(spark: SparkSession, base: str) -> DataFrame:
+    """Review volume and rating per day, week, quarter and year over loaded history and live reviews."""
+    live_rows = live_valid_table(spark, base, dedup=False).select("date", "stars")
+    return reports.review_trend_by_grain(_history_reviews(spark, base).select("date", "stars").unionByName(live_rows))
+
+
 def approx_monthly_active_users(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct reviewers per month over loaded history and every valid live delivery."""
     cols = ["user_id", "date"]
@@ -222,22 +228,19 @@ def approx_monthly_active_users(spark: SparkSession, base: str) -> DataFrame:
 def review_upsert_from_stream(spark: SparkSession, base: str) -> DataFrame:
     """Merge live valid reviews into the deduplicated review table by review id, micro-batch by micro-batch.
 
-    The table starts as the current rows of the loaded history. It is split into hash buckets of
-    review id, as many as the session's shuffle partitions (sized by the cluster for its data),
-    and each micro-batch rewrites only the buckets its reviews fall in.
+    The table starts as the current rows of the loaded history. Each micro-batch adds its winners,
+    and the reviews are resolved by id when the table is read.
     """
     cols = _review_columns(spark, base)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     root = run_dir(spark, "review_upsert")
     table = f"{root}/review_current"
     start = current.review_candidates(current.review_current(_history_reviews(spark, base), cols), cols, "history")
-    tables.write_keyed(start, table, "review_id", buckets)
+    tables.write_batch(start, table, "history")
     stream.stream_merge(
-        spark, _messages_stream(spark, base), review_fields(spark, base), table, "review_id",
-        buckets,
+        spark, _messages_stream(spark, base), review_fields(spark, base), table,
         to_candidates=lambda rows: current.review_candidates(rows, cols, "live"),
         resolve=lambda rows: current.resolve_reviews(rows, cols),
         checkpoint=f"{root}/checkpoint",
     )
-    return spark.read.parquet(table).select(
+    return current.resolve_reviews(tables.read_table(spark, table), cols).select(
         "review_id", "origin", "stars", "date", "text", "business_id", "user_id")

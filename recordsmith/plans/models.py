@@ -35,9 +35,10 @@ POLARITY_TEST_SHARE = 0.2
 
 def review_sentiment_polarity(spark: SparkSession, base: str) -> DataFrame:
     """Train a positive/negative text model on 80% of review ids and score the other 20%."""
-    rows = current.review_current(_reviews(spark, base), reports.REVIEW_COLUMNS).select(
-        "review_id", "text", models.polarity_label(F.col("stars")).alias("label"))
-    labeled = rows.where(F.col("label").isNotNull() & F.col("text").isNotNull())
+    # Label first: an id whose latest version has three stars or no text still counts by an earlier one.
+    label = models.polarity_label(F.col("stars"))
+    usable = _reviews(spark, base).where(label.isNotNull() & F.col("text").isNotNull())
+    labeled = current.review_current(usable, reports.REVIEW_COLUMNS).select("review_id", "text", label.alias("label"))
     is_test = sketches.keep_fraction(F.col("review_id"), POLARITY_TEST_SHARE, seed=101)
     model = models.polarity_model(labeled.where(~is_test))
     return models.score_polarity(model, labeled.where(is_test), "review_id", "label")

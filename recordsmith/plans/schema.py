@@ -22,6 +22,7 @@ SCALAR_TYPES: dict[str, T.DataType] = {
     "STRING": T.StringType(),
     "INTEGER": T.LongType(),
     "FLOAT": T.DoubleType(),
+    "BIGNUMERIC": T.DoubleType(),
     "NUMERIC": T.DecimalType(38, 9),
     "BOOLEAN": T.BooleanType(),
     "TIMESTAMP": T.TimestampType(),
@@ -98,12 +99,15 @@ def to_struct(fields: tuple[Field, ...]) -> T.StructType:
 
 
 def flatten(fields: tuple[Field, ...], prefix: str = "") -> Iterator[tuple[int, str, Field]]:
-    """Every field at every depth, depth-first in document order, numbered per parent path."""
-    for pos, f in enumerate(fields, start=1):
-        path = f"{prefix}{f.name}"
+    """Every field at every depth with its dotted path, numbered from 1 in document order."""
+    def walk(level: tuple[Field, ...], parent: str) -> Iterator[tuple[str, Field]]:
+        for f in level:
+            yield parent + f.name, f
+            if f.is_record:
+                yield from walk(f.fields, f"{parent}{f.name}.")
+
+    for pos, (path, f) in enumerate(walk(fields, prefix), start=1):
         yield pos, path, f
-        if f.is_record:
-            yield from flatten(f.fields, path + ".")
 
 
 def load_schema_table(spark: SparkSession, schema_files: DataFrame) -> dict[str, tuple[Field, ...]]:

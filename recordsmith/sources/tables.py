@@ -93,7 +93,8 @@ def read_table(spark: SparkSession, path: str, columns: list[str] | None = None,
 
 def replace_snapshot(df: DataFrame, path: str) -> str:
     """Write ``df`` as the newest version of a snapshot table; returns the version."""
-    version = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time_ns() % 10**9:09d}"
+    now = time.time_ns()
+    version = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 10**9)) + f"{now % 10**9:09d}"
     _write_partition(df, path, VERSION_COLUMN, version)
     return version
 
@@ -103,42 +104,3 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.parquet(path)
     latest = df.agg(F.max(VERSION_COLUMN)).first()[0]
     return df.where(F.col(VERSION_COLUMN) == F.lit(latest)).drop(VERSION_COLUMN)
-
-
-BUCKET_COLUMN = "bucket"
-
-
-def bucket_of(key: str, buckets: int):
-    """The hash bucket of a key; a keyed table keeps each bucket in its own partition folder."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def write_keyed(df: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Write a table with one row per key, split into hash-bucket partitions (replacing those buckets).
-
-    Rows are shuffled by bucket first, so each bucket is written by one task as one file.
-    """
-    bucketed = df.withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
-    (bucketed.repartition(buckets, BUCKET_COLUMN).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COLUMN).parquet(path))
-
-
-def merge_keyed(spark: SparkSession, path: str, updates: DataFrame, key: str, buckets: int,
-                resolve) -> None:
-    """Merge ``updates`` into a keyed table, rewriting only the buckets the updates touch.
-
-    ``resolve(rows)`` must return one row per key from the union of current and new rows and be
-    idempotent (merging the same updates twice gives the same table), so a replayed micro-batch
-    changes nothing. The merged buckets are checkpointed to the shared checkpoint folder before
-    they replace the old ones, because they are computed from the files being replaced.
-    """
-    from recordsmith.session import work_dir
-
-    work_dir(spark)  # the merged buckets are checkpointed to the shared folder
-    touched_df = updates.select(bucket_of(key, buckets).alias(BUCKET_COLUMN)).distinct()
-    touched = [r[0] for r in touched_df.collect()]  # at most ``buckets`` small integers
-    if not touched:
-        return
-    current = spark.read.parquet(path).where(F.col(BUCKET_COLUMN).isin(touched)).drop(BUCKET_COLUMN)
-    merged = resolve(current.unionByName(updates, allowMissingColumns=True)).checkpoint(eager=True)
-    write_keyed(merged, path, key, buckets)

@@ -92,23 +92,25 @@ def stream_merge(
     messages: DataFrame,
     fields: tuple[Field, ...],
     table: str,
-    key: str,
-    buckets: int,
     to_candidates,
     resolve,
     checkpoint: str,
     run: bool = True,
 ) -> StreamingQuery | None:
-    """Merge the valid rows of each micro-batch into a keyed table by ``key`` (update or insert).
+    """Merge the valid rows of each micro-batch into a table of candidates (update or insert).
+
+    A batch adds its own winners as one partition and rewrites nothing, so neither a crash nor a
+    replay can lose or repeat rows; readers apply ``resolve`` to the table to get one row per key.
 
     ``to_candidates`` shapes a batch's valid rows like the table's rows; ``resolve`` picks one
     row per key and must be idempotent, so replaying a batch after a failure changes nothing.
     """
     prepare(spark)
+    tag = sinks.stream_tag(checkpoint)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         rows = to_candidates(valid_rows(validated_messages(batch, fields), *CARRY))
-        tables.merge_keyed(spark, table, resolve(rows), key, buckets, resolve)
+        tables.write_batch(resolve(rows), table, sinks.batch_key(tag, batch_id))
 
     writer = messages.writeStream.foreachBatch(merge_batch)
     if not run:

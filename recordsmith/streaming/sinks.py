@@ -9,11 +9,12 @@ map-side-combinable ``max`` over ``(batch, row)``.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from recordsmith.sources import tables
@@ -36,7 +37,7 @@ def prepare_streaming(spark: SparkSession, rocksdb: bool = False) -> None:
 
 def stream_tag(checkpoint: str) -> str:
     """A stable short name for the stream owning ``checkpoint``."""
-    return xxhash.xxh64_hexdigest(checkpoint)[:10]
+    return hashlib.sha256(checkpoint.encode()).hexdigest()[:10]
 
 
 def batch_key(tag: str, batch_id: int) -> str:
@@ -53,9 +54,11 @@ def changes_sink(path: str, checkpoint: str) -> BatchFn:
     return write
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current value of each group in a table of per-batch changes."""
-    df = spark.read.parquet(path)
+def read_latest(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """Current value of each group in a table of per-batch changes; no rows if no batch ever came."""
+    if not tables.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    df = tables.read_table(spark, path, [*schema.names, tables.LOAD_COLUMN], schema)
     values = [c for c in df.columns if c not in keys and c != tables.LOAD_COLUMN]
     latest = F.max(F.struct(F.col(tables.LOAD_COLUMN).alias("__batch"), *[F.col(c) for c in values]))
     return df.groupBy(*keys).agg(latest.alias("__w")).select(*keys, *[F.col("__w")[c].alias(c) for c in values])

@@ -93,7 +93,7 @@ def test_published_payloads_are_trimmed_utf8(spark, both_scales):
         assert out[(row.source_file, row.line_no)] == row.value.strip().encode("utf-8")
 
 
-def test_keyed_merge_is_idempotent(spark):
+def test_merged_batches_may_be_replayed(spark):
     import datetime as dt
     import tempfile
 
@@ -113,12 +113,12 @@ def test_keyed_merge_is_idempotent(spark):
         "review_id string, user_id string, business_id string, stars bigint, date timestamp_ntz, "
         "text string, useful bigint, funny bigint, cool bigint, publish_time timestamp")
     path = tempfile.mkdtemp(prefix="keyed-") + "/t"
-    tables.write_keyed(current.review_candidates(hist, cols, "history"), path, "review_id", 4)
+    tables.write_batch(current.review_candidates(hist, cols, "history"), path, "history")
 
     def merge():
-        updates = current.resolve_reviews(current.review_candidates(live_rows, cols, "live"), cols)
-        tables.merge_keyed(spark, path, updates, "review_id", 4, lambda rows: current.resolve_reviews(rows, cols))
-        return sorted((r["review_id"], r["origin"], r["text"]) for r in spark.read.parquet(path).collect())
+        tables.write_batch(current.resolve_reviews(current.review_candidates(live_rows, cols, "live"), cols), path, "batch-1")
+        merged = current.resolve_reviews(tables.read_table(spark, path), cols)
+        return sorted((r["review_id"], r["origin"], r["text"]) for r in merged.collect())
 
     once = merge()
     assert once == [("r1", "live", "new"), ("r2", "history", "keep"), ("r3", "live", "fresh")]
