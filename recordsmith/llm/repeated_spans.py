@@ -113,7 +113,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def transform(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order of all rotations of a text by their first `depth` symbols or more, and the symbol before each."""
+    """Order of all rotations of a text by their first `depth` symbols or more, and the two symbols before each."""
     # Eight symbols make the first key; each round then joins the ranks of two neighbouring stretches.
     keys, known = text.astype(np.uint64), 1
     while known < 8:
@@ -127,22 +127,23 @@ def transform(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
         rank = np.empty_like(keys)
         rank[order] = np.cumsum(new).astype(np.uint64)
         keys, known = rank << np.uint64(32) | np.roll(rank, -known), known * 2
-    return order, text[order - 1]
+    return order, text[order - 2].astype(np.uint16) << np.uint16(8) | text[order - 1]
 
 
 def interleave(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Merge transforms by refining how they interleave: the shard of each merged suffix, and its interval.
 
-    Before round h the suffixes are merged by h symbols. Putting each suffix's preceding symbol before
-    it, which a stable sort of the merged transform does, merges them by h + 1. Suffixes in one
-    interval at the end have `depth` symbols in common. No suffix is compared with another.
+    Before a round the suffixes are merged by their first h symbols. Putting the two symbols that precede
+    each suffix before it, which a stable sort of the merged transform does, merges them by h + 2; of an
+    odd `depth` the first round takes one. Suffixes in one interval at the end have `depth` symbols in
+    common. No suffix is compared with another.
     """
     source = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s) for s in shards])
     interval, intervals = np.zeros(len(source), np.int32), 1
-    for _ in range(depth):
-        merged = np.empty(len(source), np.uint8)
+    for left in range(depth, 0, -2):
+        merged = np.empty(len(source), np.uint16)
         for i, shard in enumerate(shards):
-            merged[source == i] = shard
+            merged[np.flatnonzero(source == i)] = shard & 0xFF if left == depth and depth % 2 else shard
         order = np.argsort(merged, kind="stable")
         source, merged, interval = source[order], merged[order], interval[order]
         interval = np.cumsum(np.r_[False, (merged[1:] != merged[:-1]) | (interval[1:] != interval[:-1])], dtype=np.int32)

@@ -57,14 +57,15 @@ def test_odd_texts(spark, monkeypatch, block):
     assert remove_repeats(docs.where("false")).count() == 0
 
 
-def test_merged_transforms_sort_all_suffixes():
+@pytest.mark.parametrize("depth", [12, 11])
+def test_merged_transforms_sort_all_suffixes(depth):
     pick = np.random.default_rng(1)
     shards = [np.r_[pick.integers(1, 4, n), 0].astype(np.uint8) for n in (200, 90, 350)]
-    made = [transform(s, 12) for s in shards]
-    source, interval = interleave([symbols for _, symbols in made], 12)
+    made = [transform(s, depth) for s in shards]
+    source, interval = interleave([symbols for _, symbols in made], depth)
     taken, merged = [iter(order) for order, _ in made], []
     for s in source:
         at = next(taken[s])
-        merged.append(tuple(np.roll(shards[s], -at)[:12]))
+        merged.append(tuple(np.roll(shards[s], -at)[:depth]))
     assert merged == sorted(merged)
     assert len(set(merged)) == interval[-1] + 1 and all((a == b) == (i == j) for a, b, i, j in zip(merged, merged[1:], interval, interval[1:]))
