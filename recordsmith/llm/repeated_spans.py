@@ -1,6 +1,6 @@
 """Repeated passages by merging Burrows-Wheeler transforms of text shards.
 
-A string of `length` bytes that two documents share has the same least 16-byte hash, its anchor, in
+A string of `length` bytes that two documents share has the same least 20-byte hash, its anchor, in
 both. So text is dealt by anchor: all occurrences of a string meet in one place, where the transforms
 of bounded shards are merged, and text whose anchor no other document has never gets there.
 """
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from recordsmith.llm.work import batched, map_texts, partitions, saved
 
-#: Bytes of an anchor.
-ANCHOR = 16
+#: Bytes of an anchor. Shorter ones are shared by chance more often, longer ones cut text into more runs.
+ANCHOR = 20
 
 #: Bytes of a shard with a transform of its own, and of all strings merged at once.
 SHARD, BLOCK = 1 << 16, 1 << 18
