@@ -113,11 +113,12 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def transform(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order of all rotations of a text by their first `depth` symbols or more, and the two symbols before each."""
-    # Eight symbols make the first key; each round then joins the ranks of two neighbouring stretches.
+    """Order of all rotations of a text (below 2 MB) by their first `depth` symbols or more, and the four symbols before each."""
+    # Eight symbols make the first key; each round then joins the ranks, of 21 bits, of three neighbouring stretches.
     keys, known = text.astype(np.uint64), 1
     while known < 8:
         keys, known = keys << np.uint64(8 * known) | np.roll(keys, -known), known * 2
+    four = np.roll(keys >> np.uint64(32), 4).astype(np.uint32)
     while True:
         order = np.argsort(keys)
         ranked = keys[order]
@@ -126,30 +127,49 @@ def transform(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
             break
         rank = np.empty_like(keys)
         rank[order] = np.cumsum(new).astype(np.uint64)
-        keys, known = rank << np.uint64(32) | np.roll(rank, -known), known * 2
-    return order, text[order - 2].astype(np.uint16) << np.uint16(8) | text[order - 1]
+        keys, known = rank << np.uint64(42) | np.roll(rank, -known) << np.uint64(21) | np.roll(rank, -2 * known), known * 3
+    return order, four[order]
+
+
+def _numbered(symbols: np.ndarray) -> np.ndarray | None:
+    """The rank of each item among the distinct ones, if 16 bits can hold it."""
+    order = np.argsort(symbols)
+    ranked = symbols[order]
+    rank = np.cumsum(np.r_[False, ranked[1:] != ranked[:-1]], dtype=np.int32)
+    if rank[-1] > 0xFFFF:
+        return None
+    out = np.empty(len(symbols), np.uint16)
+    out[order] = rank
+    return out
 
 
 def interleave(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Merge transforms by refining how they interleave: the shard of each merged suffix, and its interval.
 
-    Before a round the suffixes are merged by their first h symbols. Putting the two symbols that precede
-    each suffix before it, which a stable sort of the merged transform does, merges them by h + 2; of an
-    odd `depth` the first round takes one. Suffixes in one interval at the end have `depth` symbols in
-    common. No suffix is compared with another.
+    Before a round the suffixes are merged by their first h symbols. Putting the four symbols that precede
+    each suffix before it, which a stable sort of the merged transform does, merges them by h + 4. Rounds
+    take one or two symbols to make up `depth`, and where the shards hold too many different fours for the
+    sort's 16 bits. Suffixes in one interval at the end have `depth` symbols in common. No suffix is
+    compared with another.
     """
+    before, cuts = np.concatenate(shards), np.cumsum([len(s) for s in shards])[:-1]
+    two, four = before.astype(np.uint16), _numbered(before)
+    most = 2 if four is None else 4
     source = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s) for s in shards])
-    interval, intervals = np.zeros(len(source), np.int32), 1
-    for left in range(depth, 0, -2):
+    interval, intervals, left = np.zeros(len(source), np.int32), 1, depth
+    while left:
+        step = most if left % most == 0 else min(2, left % most)
         merged = np.empty(len(source), np.uint16)
-        for i, shard in enumerate(shards):
-            merged[np.flatnonzero(source == i)] = shard & 0xFF if left == depth and depth % 2 else shard
+        for i, shard in enumerate(np.split(four if step == 4 else two if step == 2 else two & 0xFF, cuts)):
+            merged[np.flatnonzero(source == i)] = shard
         order = np.argsort(merged, kind="stable")
         source, merged, interval = source[order], merged[order], interval[order]
-        interval = np.cumsum(np.r_[False, (merged[1:] != merged[:-1]) | (interval[1:] != interval[:-1])], dtype=np.int32)
+        new = (merged[1:] != merged[:-1]) | (interval[1:] != interval[:-1])
+        interval = np.zeros(len(source), np.int32)
+        np.cumsum(new, out=interval[1:])
         if interval[-1] + 1 == intervals:
             break
-        intervals = int(interval[-1]) + 1
+        intervals, left = int(interval[-1]) + 1, left - step
     return source, interval
 
 
