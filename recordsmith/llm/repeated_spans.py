@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordsmith.llm.work import batched, map_texts, partitions, saved
+from recordsmith.llm.work import batched, lookup, map_texts, partitions, saved
 
 #: Bytes of an anchor. Shorter ones are shared by chance more often, longer ones cut text into more runs.
 ANCHOR = 20
@@ -28,7 +28,14 @@ SHARD, BLOCK = 1 << 16, 1 << 18
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BYTES = np.random.default_rng(2).integers(0, 1 << 63, 256, np.uint64)
 
-RUN = pa.schema([("anchor", pa.int64()), ("whole", pa.int64()), ("doc", pa.int64()), ("text_key", pa.int64()), ("at", pa.int32()), ("n", pa.int32())])
+#: Runs of one anchor in a batch of texts from which on they are dealt apart.
+FREQUENT = 16
+
+#: How a run is dealt: with its anchor; so too, for a frequent anchor; with its text; anywhere, being a copy.
+USUAL, HOME, BY_TEXT, COPY = range(4)
+DEALT = f"CASE WHEN deal <= {HOME} THEN anchor WHEN deal = {BY_TEXT} THEN whole ELSE xxhash64(doc, at) END"
+
+RUN = "anchor long, whole long, doc long, text_key long, at int, n int, deal byte"
 SPAN = "doc long, text_key long, at int, n int"
 
 
@@ -72,15 +79,40 @@ def anchored_runs(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     return least[first].view(np.int64), whole.view(np.int64), first, n
 
 
+def dealing(anchor: np.ndarray, whole: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """How to deal each run of a batch, so that no task gets all runs of a frequent anchor.
+
+    Of such an anchor, a run whose text an earlier document of the batch has is settled as a copy. Of
+    the others one goes to the anchor's place, to tell runs from elsewhere that they are not alone.
+    """
+    deal = np.full(len(anchor), USUAL, np.int8)
+    ranked = np.sort(anchor)
+    often = np.unique(ranked[FREQUENT - 1 :][ranked[FREQUENT - 1 :] == ranked[: max(0, len(ranked) - FREQUENT + 1)]])
+    runs = np.flatnonzero(np.isin(anchor, often))
+    if len(runs):
+        runs = runs[np.lexsort((doc[runs], whole[runs], anchor[runs]))]
+        a, w, d = anchor[runs], whole[runs], doc[runs]
+        new_anchor = np.r_[True, a[1:] != a[:-1]]
+        new_text = new_anchor | np.r_[True, w[1:] != w[:-1]]
+        begins = np.flatnonzero(new_anchor)
+        several = (np.minimum.reduceat(d, begins) < np.maximum.reduceat(d, begins))[np.cumsum(new_anchor) - 1]
+        copy = d > d[np.flatnonzero(new_text)][np.cumsum(new_text) - 1]
+        deal[runs] = np.where(~several, USUAL, np.where(copy, COPY, np.where(new_anchor, HOME, BY_TEXT)))
+    return deal
+
+
 def _runs(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = []
             for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text").to_pylist()):
                 if len(text) >= length:
                     anchor, whole, at, n = anchored_runs(text, length)
                     key = np.full(len(at), xxhash.xxh64_intdigest(text, 42) - (1 << 63), np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(
-                        (anchor, whole, np.full(len(at), doc), key, at.astype(np.int32), n.astype(np.int32)), RUN)], schema=RUN)
+                    found.append((anchor, whole, np.full(len(at), doc), key, at.astype(np.int32), n.astype(np.int32)))
+            if found:
+                columns = [np.concatenate(c) for c in zip(*found)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, dealing(*columns[:3]))], names=["anchor", "whole", "doc", "text_key", "at", "n", "deal"])
 
     return run
 
@@ -89,11 +121,12 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of runs sorted by (anchor, whole, doc), those that other documents may share.
 
     `copy` marks a run whose whole text an earlier document has: all its strings are repeats. Other
-    runs pass on when their anchor has several texts and documents; at a batch's ends, where that is not known, always.
+    runs pass on when their anchor has several texts and documents or is frequent; at a batch's ends, where
+    that is not known, always.
     """
     before = (None, None, None)
     for batch in batches:
-        anchor, whole, doc = (batch.column(c).to_numpy() for c in ("anchor", "whole", "doc"))
+        anchor, whole, doc, deal = (batch.column(c).to_numpy() for c in ("anchor", "whole", "doc", "deal"))
         if not len(anchor):
             continue
         new_anchor = np.r_[True, anchor[1:] != anchor[:-1]]
@@ -105,8 +138,9 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = np.cumsum(new_anchor) - 1
         begins = np.flatnonzero(new_anchor)
         several = (np.bincount(group, new_text) > 1) & (np.minimum.reduceat(doc, begins) < np.maximum.reduceat(doc, begins))
+        several |= np.maximum.reduceat(deal, begins) > USUAL
         several[[0, -1]] = True
-        copy = doc > first
+        copy = (doc > first) | (deal == COPY)
         keep = copy | several[group]
         before = (anchor[-1], whole[-1], first[-1])
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(copy)], names=[*batch.schema.names, "copy"]).filter(pa.array(keep))
@@ -210,45 +244,54 @@ def _strings(length: int):
                 text, places = unpack.decompress(row["packed"]), {}
                 for run in row["runs"]:
                     string = text[run["at"] : run["at"] + run["n"] + length - 1]
-                    places.setdefault((run["anchor"], string), []).append(run["at"])
+                    places.setdefault((run["anchor"], run["heavy"], string), []).append(run["at"])
                 yield pa.RecordBatch.from_pydict({
-                    "anchor": [a for a, _ in places], "doc": [row["doc"]] * len(places), "text_key": [row["text_key"]] * len(places),
-                    "at": pa.array(places.values(), pa.list_(pa.int32())), "string": [s for _, s in places]})
+                    "anchor": [a for a, _, _ in places], "heavy": pa.array([h for _, h, _ in places], pa.bool_()), "doc": [row["doc"]] * len(places), "text_key": [row["text_key"]] * len(places),
+                    "at": pa.array(places.values(), pa.list_(pa.int32())), "string": [s for _, _, s in places]})
 
     return run
 
 
 def _merge(length: int):
-    """Repeated strings among rows sorted by anchor; rows of an anchor beyond `BLOCK` bytes come back whole."""
+    """Repeated strings among rows sorted by anchor; rows of a heavy anchor, or of one beyond `BLOCK` bytes, come back whole."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+            columns = zip(*rows) if rows else [[]] * 5
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()))], names=["doc", "text_key", "at", "n", "string"])
+
         def settled(rows: list[tuple]) -> pa.RecordBatch:
             out = []
             if len(rows) > 1:
-                for (_, doc, key, places, _), found in zip(rows, repeats([r[4] for r in rows], np.array([r[1] for r in rows]), length)):
+                for (_, _, doc, key, places, _), found in zip(rows, repeats([r[-1] for r in rows], np.array([r[2] for r in rows]), length)):
                     edges = np.flatnonzero(np.diff(np.r_[False, found, False]))
                     out += [(doc, key, at + a, b - a, None) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()) for at in places]
             return batch_of(out)
 
-        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-            columns = zip(*rows) if rows else [[]] * 5
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()))], names=["doc", "text_key", "at", "n", "string"])
+        def whole(rows: list[tuple]) -> pa.RecordBatch:
+            return batch_of([(doc, key, at, 0, string) for _, _, doc, key, places, string in rows for at in places])
 
         # `done` holds whole groups to be merged together, `group` the rows of the anchor being read.
         done, group, anchor, size, group_size, large = [], [], None, 0, 0, False
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "doc", "text_key", "at", "string"))):
+            for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "heavy", "doc", "text_key", "at", "string"))):
                 if row[0] != anchor:
-                    done, size = done + group if len(group) > 1 else done, size + group_size
-                    anchor, group, group_size, large = row[0], [], 0, False
+                    if large:
+                        yield whole(group)
+                    elif len(group) > 1:
+                        done, size = done + group, size + group_size
+                    anchor, group, group_size, large = row[0], [], 0, row[1]
                     if size > BLOCK:
                         yield settled(done)
                         done, size = [], 0
                 group.append(row)
-                group_size += len(row[4])
-                if large or group_size > BLOCK:
-                    yield batch_of([(doc, key, at, 0, string) for _, doc, key, places, string in group for at in places])
+                group_size += len(row[-1])
+                if group_size > BLOCK:
+                    yield whole(group)
                     group, group_size, large = [], 0, True
+        if large:
+            yield whole(group)
+            group = []
         yield settled(done + group)
 
     return run
@@ -283,20 +326,26 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     n = partitions(docs)
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc")
     texts = docs.where(F.octet_length("text") >= length).select(order, F.col("text").cast("binary").alias("text"))
-    runs = batched(texts).mapInArrow(_runs(length), "anchor long, whole long, doc long, text_key long, at int, n int")
-    dealt = runs.repartition(n, "anchor").sortWithinPartitions("anchor", "whole", "doc")
-    shared = saved(dealt.mapInArrow(_shared, "anchor long, whole long, doc long, text_key long, at int, n int, copy boolean"), "shared")
+    runs = batched(texts).mapInArrow(_runs(length), RUN)
+    dealt = runs.repartition(n, F.expr(DEALT)).sortWithinPartitions("anchor", "whole", "doc")
+    shared = saved(dealt.mapInArrow(_shared, f"{RUN}, copy boolean"), "shared")
     # Of equal texts only the earliest is compared with other texts of its anchor.
-    open_runs = shared.where("not copy").groupBy("doc", "text_key").agg(F.collect_list(F.struct("anchor", "at", "n")).alias("runs"))
+    left = shared.where("not copy")
+    # An anchor is heavy with over a thousandth of these runs, so there are below a thousand.
+    often = left.where(f"deal > {USUAL}").groupBy("anchor").agg(F.count("*").alias("runs"))
+    heavy = often.where(F.col("runs") * 1000 > left.agg(F.count("*")).scalar()).select("anchor", F.lit(True).alias("heavy"))
+    marked = left.join(F.broadcast(heavy), "anchor", "left").withColumn("heavy", F.coalesce("heavy", F.lit(False)))
+    open_runs = marked.groupBy("doc", "text_key").agg(F.collect_list(F.struct("anchor", "heavy", "at", "n")).alias("runs"))
     found = open_runs.join(packed(docs).drop("doc_id").dropDuplicates(["doc", "text_key"]), ["doc", "text_key"])
-    strings = batched(found).mapInArrow(_strings(length), "anchor long, doc long, text_key long, at array<int>, string binary")
-    merged = batched(strings.repartition(n, "anchor").sortWithinPartitions("anchor")).mapInArrow(_merge(length), f"{SPAN}, string binary")
+    strings = batched(found).mapInArrow(_strings(length), "anchor long, heavy boolean, doc long, text_key long, at array<int>, string binary")
+    place = F.when(F.col("heavy"), F.xxhash64("doc", "at")).otherwise(F.col("anchor"))
+    merged = batched(strings.repartition(n, place).sortWithinPartitions("anchor")).mapInArrow(_merge(length), f"{SPAN}, string binary")
     merged = saved(merged, "merged")
     # An anchor with very many different texts: its strings are dealt again one by one.
     single = merged.where("string is not null").withColumn("i", F.explode(F.sequence(F.lit(0), F.octet_length("string") - length)))
     single = single.select("doc", "text_key", (F.col("at") + F.col("i")).alias("at"), F.lit(1).alias("n"), F.substring("string", F.col("i") + 1, F.lit(length)).alias("string"))
-    least = single.groupBy("string").agg(F.min("doc").alias("first"))
-    again = single.join(least, "string").where("first < doc").drop("string", "first")
+    least = saved(single.groupBy("string").agg(F.min("doc").alias("first"), F.count("*").alias("rows")), "least")
+    again = lookup(single, least, ["string"], "rows", F.struct("doc", "at")).where("first < doc").drop("string", "first")
     return shared.where("copy").select("doc", "text_key", "at", "n").unionByName(merged.where("string is null").drop("string")).unionByName(again)
 
 

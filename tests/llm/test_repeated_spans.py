@@ -57,6 +57,28 @@ def test_odd_texts(spark, monkeypatch, block):
     assert remove_repeats(docs.where("false")).count() == 0
 
 
+def test_frequent_passage_is_dealt_apart(spark, monkeypatch):
+    """Made-up texts: most share a passage amid different words, one document far away has it alone."""
+    pick = random.Random(7)
+    passage = "".join(pick.choice("abcdefgh ") for _ in range(130))
+    rows = [(i, "".join(pick.choice("abcdefgh ") for _ in range(60)) + passage + str(i * 7919), 0) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_spans int").repartition(3).unionByName(
+        spark.createDataFrame([(-5, "xy" + passage[3:99], 0), (999, passage[40:], 0)], "doc_id long, text string, n_spans int"))
+    check(docs)
+    monkeypatch.setattr(repeated_spans, "FREQUENT", 2)
+    check(docs)
+
+
+def test_dealing_leaves_one_run_at_the_anchor_and_settles_copies():
+    anchor = np.r_[np.full(40, 5), np.arange(100, 130), np.full(20, 9)]
+    whole = np.r_[np.arange(40) // 10, np.zeros(50, int)]
+    doc = np.r_[np.arange(40), np.arange(30), np.full(20, 3)]
+    deal = repeated_spans.dealing(anchor, whole, doc)
+    assert np.flatnonzero(deal == repeated_spans.HOME).tolist() == [0]
+    assert np.flatnonzero(deal == repeated_spans.BY_TEXT).tolist() == [10, 20, 30]
+    assert (deal == repeated_spans.COPY).sum() == 36 and (deal[40:] == repeated_spans.USUAL).all()
+
+
 @pytest.mark.parametrize("depth", [12, 11])
 def test_merged_transforms_sort_all_suffixes(depth):
     pick = np.random.default_rng(1)
