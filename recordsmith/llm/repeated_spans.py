@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordsmith.llm.work import batched, lookup, map_texts, partitions, saved
+from recordsmith.llm.work import batched, map_texts, partitions, saved
 
 #: Bytes of an anchor. Shorter ones are shared by chance more often, longer ones cut text into more runs.
 ANCHOR = 20
@@ -331,9 +331,9 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     shared = saved(dealt.mapInArrow(_shared, f"{RUN}, copy boolean"), "shared")
     # Of equal texts only the earliest is compared with other texts of its anchor.
     left = shared.where("not copy")
-    # An anchor is heavy with over a thousandth of these runs, so there are below a thousand.
-    often = left.where(f"deal > {USUAL}").groupBy("anchor").agg(F.count("*").alias("runs"))
-    heavy = often.where(F.col("runs") * 1000 > left.agg(F.count("*")).scalar()).select("anchor", F.lit(True).alias("heavy"))
+    # An anchor is heavy with over a thousandth of these runs, so there are below a thousand, if they are too long to merge at once.
+    often = left.where(f"deal > {USUAL}").groupBy("anchor").agg(F.count("*").alias("runs"), F.sum(F.col("n") + length - 1).alias("bytes"))
+    heavy = often.where((F.col("bytes") > BLOCK) & (F.col("runs") * 1000 > left.agg(F.count("*")).scalar())).select("anchor", F.lit(True).alias("heavy"))
     marked = left.join(F.broadcast(heavy), "anchor", "left").withColumn("heavy", F.coalesce("heavy", F.lit(False)))
     open_runs = marked.groupBy("doc", "text_key").agg(F.collect_list(F.struct("anchor", "heavy", "at", "n")).alias("runs"))
     found = open_runs.join(packed(docs).drop("doc_id").dropDuplicates(["doc", "text_key"]), ["doc", "text_key"])
@@ -344,8 +344,10 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     # An anchor with very many different texts: its strings are dealt again one by one.
     single = merged.where("string is not null").withColumn("i", F.explode(F.sequence(F.lit(0), F.octet_length("string") - length)))
     single = single.select("doc", "text_key", (F.col("at") + F.col("i")).alias("at"), F.lit(1).alias("n"), F.substring("string", F.col("i") + 1, F.lit(length)).alias("string"))
-    least = saved(single.groupBy("string").agg(F.min("doc").alias("first"), F.count("*").alias("rows")), "least")
-    again = lookup(single, least, ["string"], "rows", F.struct("doc", "at")).where("first < doc").drop("string", "first")
+    least = single.groupBy("string").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    # Saved, so that Spark can split the rows of a very common string in the join.
+    least = saved(least.select(F.col("string").alias("common"), "first"), "least")
+    again = single.join(least, (F.col("string") == F.col("common")) & (F.col("first") < F.col("doc"))).select("doc", "text_key", "at", "n")
     return shared.where("copy").select("doc", "text_key", "at", "n").unionByName(merged.where("string is null").drop("string")).unionByName(again)
 
 
