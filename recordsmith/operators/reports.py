@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordsmith.functions.coerce import strip_ws_col as strip_ws
+from recordsmith.operators.filters import Filters, matching_reviews, of_matching_businesses
 
 
 def with_total(df: DataFrame, total: DataFrame) -> DataFrame:
@@ -186,33 +187,15 @@ GROUP BY r.business_id
 """
 
 
-def filtered_reviews(b: DataFrame, r: DataFrame, state: str | None = None, category: str | None = None,
-                     min_stars: int | None = None, date_from: str | None = None,
-                     date_to: str | None = None) -> DataFrame:
+def filtered_reviews(b: DataFrame, r: DataFrame, f: Filters) -> DataFrame:
     """Per-business review metrics for reviews passing every given filter (filters combine with AND).
 
-    Business filters keep a business when any of its rows matches; review filters keep a review
-    when its stars and date are in range. Reviews are aggregated per business before the
+    A business passes when any of its rows matches. Reviews are aggregated per business before the
     semi-join, so each business contributes one row to the join whatever its review count.
     """
-    reviews = r
-    if min_stars is not None:
-        reviews = reviews.where(F.col("stars") >= min_stars)
-    if date_from is not None:
-        reviews = reviews.where(F.col("date") >= F.lit(date_from).cast("timestamp_ntz"))
-    if date_to is not None:
-        reviews = reviews.where(F.col("date") < F.lit(date_to).cast("timestamp_ntz"))
-    per_business = reviews.groupBy("business_id").agg(
+    per_business = matching_reviews(r, f).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("review_rows"), F.avg("stars").alias("avg_stars"))
-    businesses = b
-    if state is not None:
-        businesses = businesses.where(F.col("state") == state)
-    if category is not None:
-        businesses = businesses.where(F.exists("categories", lambda c: strip_ws(c) == category))
-    if state is None and category is None:
-        return per_business
-    matching = businesses.select("business_id").distinct()
-    return per_business.join(matching, "business_id", "left_semi")
+    return of_matching_businesses(per_business, b, f)
 
 
 BUSINESS_DETAILS_SQL = """

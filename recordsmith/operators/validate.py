@@ -378,7 +378,10 @@ def error_message(code: Column, path: Column, detail: Column) -> Column:
 
 
 def error_table_rows(conformed: DataFrame, raw_col: str = "value", binary: bool = False) -> DataFrame:
-    """Rejected records shaped as rows of the error table, stamped with the processing time."""
+    """Rejected records shaped as rows of the error table, stamped with the processing time.
+
+    A row names where its record came from: the message id, or the file and line, null where the input has none.
+    """
     raw = F.col(raw_col)
     # Bytes that are no text are kept as base64, so the message can be recovered.
     raw_text = F.when(F.expr(R.utf8_valid(f"`{raw_col}`")), raw.cast("string")).otherwise(F.base64(raw)) if binary else raw
@@ -389,6 +392,8 @@ def error_table_rows(conformed: DataFrame, raw_col: str = "value", binary: bool
         F.col("error.code").alias("error_code"),
         F.col("error.path").alias("field_path"),
         raw_text.alias("raw"),
+        *[(F.col(c) if c in conformed.columns else F.lit(None)).cast(t).alias(c)
+          for c, t in (("message_id", "long"), ("source_file", "string"), ("line_no", "long"))],
     )
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recordsmith.operators import current, reports, sketches
+from recordsmith.operators.filters import Filters
 from recordsmith.session import run_dir
 from recordsmith.sources import tables
 
@@ -57,13 +58,13 @@ def report_engagement(spark: SparkSession, base: str) -> DataFrame:
 
 
 # The dashboard filter set that the filtered report applies.
-DASHBOARD_FILTERS = dict(state="QV", category="Restaurants", min_stars=4,
-                         date_from="2020-01-01 00:00:00", date_to="2025-01-01 00:00:00")
+DASHBOARD_FILTERS = Filters(state="QV", category="Restaurants", min_stars=4,
+                            date_from="2020-01-01 00:00:00", date_to="2025-01-01 00:00:00")
 
 
 def report_filtered_reviews(spark: SparkSession, base: str) -> DataFrame:
     """Per-business review metrics under the dashboard filters (state, category, rating, dates)."""
-    return reports.filtered_reviews(_b(spark, base), _r(spark, base), **DASHBOARD_FILTERS)
+    return reports.filtered_reviews(_b(spark, base), _r(spark, base), DASHBOARD_FILTERS)
 
 
 def report_business_details(spark: SparkSession, base: str) -> DataFrame:

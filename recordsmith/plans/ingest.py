@@ -82,7 +82,7 @@ def provision_tables(spark: SparkSession, base: str) -> DataFrame:
     """Column definitions of every schema document, creating the destination tables if missing.
 
     Destination ``<name>`` comes from ``schemas/<name>.json``; the error table gets the columns of
-    its document plus error_code, field_path and raw.
+    its document plus error_code, field_path, raw and the origin of the record.
     """
     schema_files = tables.read_input(spark, base, "schema_files")
     docs = load_schema_table(spark, schema_files)

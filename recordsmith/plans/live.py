@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordsmith.operators import current, reports, sessions, sketches
+from recordsmith.operators.filters import Filters, filtered
 from recordsmith.plans.ingest import review_fields
 from recordsmith.plans.jobs import Destination
 from recordsmith.plans.schema import to_struct
-from recordsmith.session import prepare, run_dir
+from recordsmith.session import prepare, run_dir, work_dir
 from recordsmith.sources import tables, topic
 from recordsmith.streaming import ingest as stream
 from recordsmith.streaming import live
@@ -190,8 +191,13 @@ def live_valid_table(spark: SparkSession, base: str, dedup: bool) -> DataFrame:
 
 
 def user_review_sessions(spark: SparkSession, base: str) -> DataFrame:
-    """Per reviewer, live review sessions separated by 30 minutes or more without a review."""
-    return sessions.sessionize(live_valid_table(spark, base, dedup=True), "user_id", "date", gap_minutes=30)
+    """Per reviewer, live review sessions separated by 30 minutes or more without a review.
+
+    Sessions read their events several times, so the two columns are saved: messages are validated once.
+    """
+    work_dir(spark)
+    events = live_valid_table(spark, base, dedup=True).select("user_id", "date").checkpoint()
+    return sessions.sessionize(events, "user_id", "date", gap_minutes=30)
 
 
 def _history_reviews(spark: SparkSession, base: str) -> DataFrame:
@@ -211,6 +217,32 @@ def report_history_plus_live(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def all_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """Loaded history and every valid live delivery as one review table, for any report."""
+    cols = _review_columns(spark, base)
+    return _history_reviews(spark, base).select(*cols).unionByName(live_valid_table(spark, base, dedup=False).select(*cols))
+
+
+def key_metrics_with_live(spark: SparkSession, base: str) -> DataFrame:
+    """Headline tile over loaded history and live reviews."""
+    return reports.key_metrics(tables.read_input(spark, base, "business_history"), all_reviews(spark, base))
+
+
+def engagement_with_live(spark: SparkSession, base: str) -> DataFrame:
+    """Mean useful, funny and cool votes over loaded history and live reviews."""
+    return reports.engagement(all_reviews(spark, base))
+
+
+#: What the filtered details table shows: well-rated restaurants of one state.
+DETAILS_FILTERS = Filters(state="QV", category="Restaurants", min_stars=4)
+
+
+def filtered_details_with_live(spark: SparkSession, base: str) -> DataFrame:
+    """The business details table under dashboard filters, over loaded history and live reviews."""
+    b, r = filtered(tables.read_input(spark, base, "business_history"), all_reviews(spark, base), DETAILS_FILTERS)
+    return reports.business_details(b, r)
+
+
 def review_trend_by_grain(spark: SparkSession, base: str) -> DataFrame:
     """Review volume and rating per day, week, quarter and year over loaded history and live reviews."""
     live_rows = live_valid_table(spark, base, dedup=False).select("date", "stars")

@@ -136,5 +136,8 @@ ERROR_TABLE_SCHEMA = T.StructType(
         T.StructField("error_code", T.StringType(), True),
         T.StructField("field_path", T.StringType(), True),
         T.StructField("raw", T.StringType(), True),
+        T.StructField("message_id", T.LongType(), True),
+        T.StructField("source_file", T.StringType(), True),
+        T.StructField("line_no", T.LongType(), True),
     ]
 )
