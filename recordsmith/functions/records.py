@@ -60,14 +60,6 @@ def variant_path(*names: str) -> str:
     return "$" + "".join(parts)
 
 
-def parse_strict_col(text: Column) -> Column:
-    """A strict parse of a text column: the document as VARIANT, or null when not exactly one JSON value."""
-    h = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), h.cast("string"), F.lit("]")))
-    ok = F.coalesce(F.try_variant_get(wrapped, "$[1]", "bigint") == h, F.lit(False))
-    return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
-
-
 def encode_payload(line: Column) -> Column:
     """Strip Unicode white space around a line and encode it as UTF-8 bytes, unvalidated."""
     return F.encode(C.strip_ws_col(line), "UTF-8")

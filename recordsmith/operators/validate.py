@@ -221,12 +221,6 @@ def _inline(f: Field, v: str, path: str, rules: Rules, names: _Names, element: b
     return f"CASE WHEN {C.present(v)} THEN {val} ELSE {missing} END", _with_mode(f, v, path, err, rules=rules)
 
 
-def convert(f: Field, v: str, path: str, rules: Rules) -> tuple[Column, Column]:
-    """Typed value and first error (as columns) for one field whose JSON value is the SQL ``v``."""
-    val, err = _inline(f, v, C.q(path), rules, _Names())
-    return F.expr(val), F.expr(err)
-
-
 # ---- staged conversion of the fields outside lists
 
 
@@ -395,9 +389,3 @@ def error_table_rows(conformed: DataFrame, raw_col: str = "value", binary: bool
         *[(F.col(c) if c in conformed.columns else F.lit(None)).cast(t).alias(c)
           for c, t in (("message_id", "long"), ("source_file", "string"), ("line_no", "long"))],
     )
-
-
-def outcome_rows(conformed: DataFrame, *carry: str) -> DataFrame:
-    """Every record: carry columns, the typed fields (null when rejected), error_code and field_path."""
-    return conformed.select(*carry, "record.*", F.col("error.code").alias("error_code"),
-                            F.col("error.path").alias("field_path"))

@@ -101,8 +101,11 @@ def provision_tables(spark: SparkSession, base: str) -> DataFrame:
 def _object_documents(spark: SparkSession, base: str) -> DataFrame:
     prepare(spark)
     lines = tables.read_input(spark, base, "business_lines")
-    doc = R.parse_strict_col(F.col("value"))
-    return lines.select("source_file", "line_no", doc.alias("doc")).where(C.is_object_col(F.col("doc")))
+    hashed = lines.select("source_file", "line_no", "value", F.expr(R.text_hash("value")).alias("hash"))
+    # Filters are not pushed below a generator, where they would repeat the parse.
+    parsed = hashed.select("source_file", "line_no", "hash", F.explode(F.array(F.expr(R.wrapped_parse("value", "hash")))).alias("wrapped"))
+    doc = F.expr(R.parsed_document("hash", "wrapped"))
+    return parsed.select("source_file", "line_no", doc.alias("doc")).where(C.is_object_col(F.col("doc")))
 
 
 def _key_counts(docs: DataFrame, obj_path: str, declared: list[str]) -> DataFrame:
@@ -196,15 +199,18 @@ def rule_set_differences(spark: SparkSession, base: str) -> DataFrame:
 
     A backfill through the topic applies the stream rules, so these are the lines that load
     differently from a direct batch load of the same file (dates with 'T', enveloped records ...).
+    `values_differ` marks lines that both rules load, but with other values. The stream rules see a
+    line as it is published, without outer white space.
     """
     prepare(spark)
     fields = review_fields(spark, base)
     lines = tables.read_input(spark, base, "review_lines")
     batch = conform(lines, fields, BATCH).select(
-        "source_file", "line_no", "value", F.col("error.code").alias("batch_code"),
-        F.col("error.path").alias("batch_path"))
+        "source_file", "line_no", C.strip_ws_col(F.col("value")).alias("value"), F.col("error.code").alias("batch_code"),
+        F.col("error.path").alias("batch_path"), F.col("record").alias("batch_record"))
     both = conform(batch, fields, STREAM).select(
         "source_file", "line_no", "batch_code", "batch_path",
-        F.col("error.code").alias("stream_code"), F.col("error.path").alias("stream_path"))
-    return both.where(~F.col("batch_code").eqNullSafe(F.col("stream_code"))
+        F.col("error.code").alias("stream_code"), F.col("error.path").alias("stream_path"),
+        (F.col("batch_record") != F.col("record")).alias("differ")).withColumn("values_differ", F.coalesce("differ", F.lit(False))).drop("differ")
+    return both.where(F.col("values_differ") | ~F.col("batch_code").eqNullSafe(F.col("stream_code"))
                       | ~F.col("batch_path").eqNullSafe(F.col("stream_path")))

@@ -2,6 +2,8 @@
 
 import base64
 import datetime as dt
+import json
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from recordsmith.operators import reports
 from recordsmith.operators.filters import Filters, filtered
 from recordsmith.operators.validate import STREAM, conform, error_table_rows
-from recordsmith.plans import live
+from recordsmith.plans import ingest, live
 from recordsmith.plans.ingest import business_fields, review_fields
 from recordsmith.plans.jobs import Destination, batch_ingest
 from recordsmith.session import prepare
@@ -64,3 +66,43 @@ def test_rejected_records_can_be_traced_and_recovered(spark, both_scales):
     errors = tables.read_table(spark, f"{root}/error")
     traced = errors.join(lines, ["source_file", "line_no"]).where(F.col("raw") == F.col("value"))
     assert traced.select("source_file", "line_no").distinct().count() == errors.count() > 0
+
+
+def test_key_audits_parse_each_line_once(spark, both_scales):
+    for job in (ingest.undeclared_keys, ingest.nested_undeclared_attributes, ingest.coerce_boolean_lenient):
+        plan = job(spark, both_scales)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson") == 1, plan
+
+
+def test_undeclared_keys_are_counted_by_line(spark, both_scales):
+    declared = {f.name for f in business_fields(spark, both_scales)}
+    expected = {}
+    for line in tables.read_input(spark, both_scales, "business_lines").select("value").collect():
+        try:
+            record = json.loads(line.value)
+        except (TypeError, ValueError):
+            continue
+        for key in set(record) - declared if isinstance(record, dict) else ():
+            expected[key] = expected.get(key, 0) + 1
+    assert {r.key_name: r.lines for r in ingest.undeclared_keys(spark, both_scales).collect()} == expected
+
+
+def test_rule_sets_that_load_other_values(spark, tmp_path, both_scales):
+    """Made-up review lines: one plain, one with another record under `body`, one with outer white space."""
+    plain = next(r.value for r in tables.read_input(spark, both_scales, "review_lines").collect() if _loads_alike(r.value))
+    record = json.loads(plain)
+    lines = [plain, json.dumps(record | {"body": record | {"stars": 1 + record["stars"]}}), f"  {plain}\u00a0"]
+    spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "source_file string, line_no long, value string").write.parquet(f"{tmp_path}/review_lines.parquet")
+    spark.read.parquet(f"{both_scales}/schema_files.parquet").write.parquet(f"{tmp_path}/schema_files.parquet")
+    found = {r.line_no: (r.values_differ, r.stream_code) for r in ingest.rule_set_differences(spark, str(tmp_path)).collect()}
+    assert found[1] == (True, None) and 0 not in found and found.get(2, (False, None))[1] is None
+
+
+def _loads_alike(value):
+    try:
+        record = json.loads(value)
+    except (TypeError, ValueError):
+        return False
+    return isinstance(record, dict) and isinstance(record.get("stars"), int) and re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", str(record.get("date"))) and all(
+        isinstance(record.get(k), str) for k in ("review_id", "user_id", "business_id", "text")) and all(
+        isinstance(record.get(k), int) for k in ("useful", "funny", "cool"))
