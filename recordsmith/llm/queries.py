@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsmith.llm import (
-    byte_pairs, exact_duplicates, language, mixing, repeated_spans, reputation, simhash, token_counts, toxicity, vectors)
+    byte_pairs, contamination, exact_duplicates, language, mixing, repeated_spans, reputation, simhash, token_counts, toxicity, vectors)
 from recordsmith.sources.tables import read_input
 
 
@@ -93,3 +93,10 @@ def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the passages of 50 bytes or more that an earlier one has."""
     return repeated_spans.remove_repeats(read_input(spark, sf_dir, "documents"), length=50)
+
+
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of each document that lie in ten words running of a benchmark item, and which items those are."""
+    found = contamination.find_items(read_input(spark, sf_dir, "documents"), read_input(spark, sf_dir, "benchmark"), window=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
