@@ -50,19 +50,16 @@ class Manifest:
 
 
 def _levels(leaves: DataFrame) -> DataFrame:
-    """All nodes of the trees whose leaves (tree, place, digest, leaves) are given; each tree ends in one node."""
+    """All nodes of the trees whose leaves (tree, place, digest, leaves, width) are given; `width` counts a tree's nodes on their level."""
     level = saved(leaves.withColumn("level", F.lit(0)), "tree-level")
     found = level
-    while True:
-        growing = level.where(F.col("place") > 0).select("tree").distinct()  # a tree with one node is complete
+    while not (growing := level.where("width > 1")).isEmpty():
         run = F.array_sort(F.collect_list(F.struct("place", "digest")))
-        level = saved(
-            level.join(growing, "tree", "left_semi").groupBy("tree", F.floor(F.col("place") / FAN_OUT).alias("place"))
-            .agg(run.alias("run"), F.sum("leaves").alias("leaves"), (F.first("level") + 1).alias("level"))
-            .select("tree", "place", F.sha2(F.array_join("run.digest", ""), 256).alias("digest"), "leaves", "level"), "tree-level")
-        if level.isEmpty():
-            return found
+        above = growing.groupBy("tree", F.floor(F.col("place") / FAN_OUT).alias("place")).agg(
+            run.alias("run"), F.sum("leaves").alias("leaves"), F.ceil(F.first("width") / FAN_OUT).alias("width"), (F.first("level") + 1).alias("level"))
+        level = saved(above.select("tree", "place", F.sha2(F.array_join("run.digest", ""), 256).alias("digest"), "leaves", "width", "level"), "tree-level")
         found = found.unionByName(level)
+    return found.drop("width")
 
 
 def build(records: DataFrame, group: str, order: list[str], digest: Column) -> Manifest:
@@ -79,10 +76,12 @@ def build(records: DataFrame, group: str, order: list[str], digest: Column) -> M
     trees = saved(positions(placed.where("position = 0").select("group"), [], ["group"]).select("group", F.col("position").alias("tree")), "trees")
     leaves = placed.join(trees.withColumnRenamed("group", "_group"), F.col("group").eqNullSafe(F.col("_group")))
     leaves = saved(leaves.select("tree", "position", "size", "leaf", "record"), "leaves")
-    nodes = saved(_levels(leaves.select("tree", F.col("position").alias("place"), F.col("leaf").alias("digest"), F.lit(1).cast("long").alias("leaves"))), "nodes")
+    bottom = leaves.select("tree", F.col("position").alias("place"), F.col("leaf").alias("digest"), F.lit(1).cast("long").alias("leaves"), F.col("size").alias("width"))
+    nodes = saved(_levels(bottom), "nodes")
     tops = nodes.groupBy(F.col("tree").alias("place")).agg(F.max_by("digest", "level").alias("digest"), F.max("leaves").alias("leaves"))
-    above = _levels(tops.withColumn("tree", F.lit(TOP).cast("long")))
-    return Manifest(leaves, saved(nodes.unionByName(above), "nodes"), trees.count())
+    n = trees.count()
+    above = _levels(tops.withColumns({"tree": F.lit(TOP).cast("long"), "width": F.lit(n).cast("long")}))
+    return Manifest(leaves, saved(nodes.unionByName(above), "nodes"), n)
 
 
 def missing(places: Iterable[int], size: int) -> Iterator[tuple[int, int]]:
