@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,30 +13,38 @@ from recordsmith.functions.coerce import strip_ws_col as strip_ws
 
 @dataclass(frozen=True)
 class Filters:
-    """Each filter that is not None must hold. Stars and dates are those of reviews; `date_to` is excluded."""
+    """Each filter that is not None must hold. State, city and category take one value or several, of which
+    any will do. Stars and dates are those of reviews; `max_stars` is included and `date_to` excluded."""
 
-    state: str | None = None
-    city: str | None = None
-    category: str | None = None
+    state: str | Collection[str] | None = None
+    city: str | Collection[str] | None = None
+    category: str | Collection[str] | None = None
     min_stars: float | None = None
+    max_stars: float | None = None
     date_from: str | None = None
     date_to: str | None = None
 
 
+def _any_of(wanted: str | Collection[str]) -> list[str]:
+    return [wanted] if isinstance(wanted, str) else list(wanted)
+
+
 def matching_businesses(b: DataFrame, f: Filters) -> DataFrame:
-    """Business rows in the state and city that list the category."""
+    """Business rows in one of the states and cities that list one of the categories."""
     for column, wanted in (("state", f.state), ("city", f.city)):
         if wanted is not None:
-            b = b.where(F.col(column) == wanted)
+            b = b.where(F.col(column).isin(_any_of(wanted)))
     if f.category is not None:
-        b = b.where(F.exists("categories", lambda c: strip_ws(c) == f.category))
+        b = b.where(F.exists("categories", lambda c: strip_ws(c).isin(_any_of(f.category))))
     return b
 
 
 def matching_reviews(r: DataFrame, f: Filters) -> DataFrame:
-    """Reviews with enough stars, written within the dates."""
+    """Reviews with stars in the range, written within the dates."""
     if f.min_stars is not None:
         r = r.where(F.col("stars") >= f.min_stars)
+    if f.max_stars is not None:
+        r = r.where(F.col("stars") <= f.max_stars)
     if f.date_from is not None:
         r = r.where(F.col("date") >= F.lit(f.date_from).cast("timestamp_ntz"))
     if f.date_to is not None:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordsmith.functions.coerce import strip_ws_col as strip_ws
+from recordsmith.functions.coerce import ntz_as_utc, strip_ws_col as strip_ws
 from recordsmith.operators.filters import Filters, matching_reviews, of_matching_businesses
 
 
@@ -630,3 +630,22 @@ def weekly_open_hours(b: DataFrame) -> DataFrame:
         sum((F.coalesce(m, F.lit(0)) for m in minutes), F.lit(0)).cast("bigint").alias("weekly_open_minutes"),
         sum(((l & m.isNull()).cast("int") for l, m in zip(listed, minutes)), F.lit(0)).alias("unparsed_days"),
     )
+
+
+def details_with_live(b: DataFrame, r: DataFrame) -> DataFrame:
+    """Per distinct business id of ``b``: its reviews in ``r``, those marked ``is_live``, reviewers, rating and last date."""
+    per = r.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if("is_live").alias("live_reviews"), F.countDistinct("user_id").alias("distinct_reviewers"),
+        F.avg("stars").alias("avg_review_stars"), F.max("date").alias("last_review_date"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("reviews", "live_reviews", "distinct_reviewers")]
+    return b.select("business_id").distinct().join(per, "business_id", "left").select(
+        "business_id", *counts, "avg_review_stars", "last_review_date")
+
+
+def late_reviews(valid: DataFrame, hours: int = 24) -> DataFrame:
+    """Per business with any: reviews published more than ``hours`` after their date, read as UTC, among all its live reviews."""
+    delay = F.unix_micros("publish_time") - F.unix_micros(ntz_as_utc(F.col("date")))
+    late = delay > F.lit(hours * 3_600_000_000)
+    return valid.groupBy("business_id").agg(
+        F.count_if(late).alias("late_reviews"), F.count(F.lit(1)).alias("live_reviews"), F.min(F.when(late, F.col("date"))).alias("oldest_date"),
+        F.max(F.when(late, F.col("publish_time"))).alias("last_publish")).where("late_reviews > 0")

@@ -352,6 +352,11 @@ def valid_rows(conformed: DataFrame, *carry: str) -> DataFrame:
     return conformed.where(F.col("error").isNull()).select(*carry, "record.*")
 
 
+def record_bytes(raw: Column, error_code: Column) -> Column:
+    """The bytes of a rejected record from its error row's ``raw`` and ``error_code``."""
+    return F.when(error_code == C.BAD_ENCODING, F.unbase64(raw)).otherwise(F.encode(raw, "UTF-8"))
+
+
 def rejected_rows(conformed: DataFrame, *carry: str) -> DataFrame:
     """One row per rejected record: carry columns, error_code, field_path, detail and error_id."""
     return conformed.where(F.col("error").isNotNull()).select(
@@ -371,7 +376,7 @@ def error_message(code: Column, path: Column, detail: Column) -> Column:
     )
 
 
-def error_table_rows(conformed: DataFrame, raw_col: str = "value", binary: bool = False) -> DataFrame:
+def error_table_rows(conformed: DataFrame, raw_col: str = "value", binary: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rejected records shaped as rows of the error table, stamped with the processing time.
 
     A row names where its record came from: the message id, or the file and line, null where the input has none.
@@ -387,5 +392,6 @@ def error_table_rows(conformed: DataFrame, raw_col: str = "value", binary: bool
         F.col("error.path").alias("field_path"),
         raw_text.alias("raw"),
         *[(F.col(c) if c in conformed.columns else F.lit(None)).cast(t).alias(c)
-          for c, t in (("message_id", "long"), ("source_file", "string"), ("line_no", "long"))],
+          for c, t in (("message_id", "long"), ("source_file", "string"), ("line_no", "long"), ("publish_time", "timestamp"))],
+        *keep,
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordsmith.operators import current, reports, sessions, sketches
+from recordsmith.operators import current, dashboard, reports, sessions, sketches
 from recordsmith.operators.filters import Filters, filtered
 from recordsmith.plans.ingest import review_fields
 from recordsmith.plans.jobs import Destination
@@ -54,6 +54,11 @@ def _ingest(spark: SparkSession, base: str, name: str, dedup: bool, messages: Da
     return dest
 
 
+def drained_reviews(spark: SparkSession, base: str, name: str) -> Destination:
+    """The tables of a finished stream ingest that loaded each message once."""
+    return _ingest(spark, base, name, dedup=True)
+
+
 def stream_ingest_reviews(spark: SparkSession, base: str) -> DataFrame:
     """Drain the review topic into fresh review and error tables; every delivery counts."""
     dest = _ingest(spark, base, "review_stream", dedup=False)
@@ -243,6 +248,35 @@ def filtered_details_with_live(spark: SparkSession, base: str) -> DataFrame:
     return reports.business_details(b, r)
 
 
+#: What the dashboard shows: well-rated restaurants of three cities over five years.
+PANEL_FILTERS = Filters(state=("QV", "RN"), city=("Harrow Vale", "Port Calder", "Kestrel Bay"), category="Restaurants",
+                        min_stars=3, max_stars=5, date_from="2022-01-01 00:00:00", date_to="2027-01-01 00:00:00")
+
+
+def dashboard_with_filters(spark: SparkSession, base: str) -> DataFrame:
+    """All dashboard panels under one selection, over loaded history and live reviews."""
+    b, r = filtered(tables.read_input(spark, base, "business_history"), all_reviews(spark, base), PANEL_FILTERS)
+    return dashboard.panels(b, r)
+
+
+#: Businesses of two cities with their reviews since July 2026.
+RECENT_FILTERS = Filters(city=("Port Calder", "Tessel"), date_from="2026-07-01 00:00:00")
+
+
+def filtered_business_details(spark: SparkSession, base: str) -> DataFrame:
+    """Review metrics of each business that matches the filters, live reviews counted apart."""
+    cols = ["business_id", "user_id", "stars", "date"]
+    reviews = _history_reviews(spark, base).select(*cols, F.lit(False).alias("is_live")).unionByName(
+        live_valid_table(spark, base, dedup=False).select(*cols, F.lit(True).alias("is_live")))
+    b, r = filtered(tables.read_input(spark, base, "business_history"), reviews, RECENT_FILTERS)
+    return reports.details_with_live(b, r)
+
+
+def late_review_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """Per business, valid live reviews dated more than a day before they were published."""
+    return reports.late_reviews(live_valid_table(spark, base, dedup=True))
+
+
 def review_trend_by_grain(spark: SparkSession, base: str) -> DataFrame:
     """Review volume and rating per day, week, quarter and year over loaded history and live reviews."""
     live_rows = live_valid_table(spark, base, dedup=False).select("date", "stars")

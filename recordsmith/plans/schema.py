@@ -11,7 +11,7 @@ validation plan; the records themselves never leave the executors.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,6 +127,32 @@ def schema_for(spark: SparkSession, schema_files: DataFrame, path: str) -> tuple
     return parse_schema_document(rows[0]["content"], path)
 
 
+def with_added(fields: tuple[Field, ...], added: Field, under: str | None = None) -> tuple[Field, ...]:
+    """A schema with one more field, last at the top level or last in the record named ``under``."""
+    if under is None:
+        return (*fields, added)
+    if not any(f.name == under and f.is_record for f in fields):
+        raise ValueError(f"no record {under!r} to extend")
+    return tuple(replace(f, fields=(*f.fields, added)) if f.name == under else f for f in fields)
+
+
+def check_wider(old: tuple[Field, ...], new: tuple[Field, ...], where: str = "") -> None:
+    """Raise unless rows loaded under ``old`` can be read under ``new``: fields are only added, and none of them is required."""
+    wider = {f.name: f for f in new}
+    for f in old:
+        path, g = where + f.name, wider.pop(f.name, None)
+        if g is None:
+            raise ValueError(f"{path} would be lost")
+        if (f.type, f.repeated) != (g.type, g.repeated):
+            raise ValueError(f"{path} would change from {f.type} to {g.type}" if f.type != g.type else f"{path} would change its mode")
+        if g.required and not f.required:
+            raise ValueError(f"{path} is null in loaded rows and can't be required")
+        check_wider(f.fields, g.fields, f"{path}.")
+    for g in wider.values():
+        if g.required:
+            raise ValueError(f"{where}{g.name} is missing in loaded rows and can't be required")
+
+
 # Columns of the error table: id, message and time of the failure, plus code, path and raw text.
 ERROR_TABLE_SCHEMA = T.StructType(
     [
@@ -139,5 +165,6 @@ ERROR_TABLE_SCHEMA = T.StructType(
         T.StructField("message_id", T.LongType(), True),
         T.StructField("source_file", T.StringType(), True),
         T.StructField("line_no", T.LongType(), True),
+        T.StructField("publish_time", T.TimestampType(), True),
     ]
 )

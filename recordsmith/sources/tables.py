@@ -58,8 +58,8 @@ def provision(spark: SparkSession, path: str, schema: T.StructType, partition: s
     return True
 
 
-def _write_partition(df: DataFrame, path: str, column: str, value: str) -> None:
-    (df.withColumn(column, F.lit(value)).write.mode("overwrite")
+def _write_partition(df: DataFrame, path: str, column: str, value: str | None) -> None:
+    (df.withColumn(column, F.col(column) if value is None else F.lit(value)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
 
 
@@ -74,6 +74,11 @@ def append(df: DataFrame, path: str, load_id: str | None = None) -> str:
     return load_id
 
 
+def append_loads(df: DataFrame, path: str) -> None:
+    """Append the rows of several loads, each named in its rows' ``load_id``; a load written again replaces itself."""
+    _write_partition(df, path, LOAD_COLUMN, None)
+
+
 def write_batch(df: DataFrame, path: str, batch_key: str) -> None:
     """Write one micro-batch under its key; a replay of the same key replaces it."""
     _write_partition(df, path, LOAD_COLUMN, batch_key)
