@@ -7,8 +7,9 @@ The work is in ``recordsmith.operators``; these functions name the inputs and pa
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from recordsmith.operators import current, reports, sketches
+from recordsmith.operators import current, reports, sketches, tiles
 from recordsmith.operators.filters import Filters
 from recordsmith.session import run_dir
 from recordsmith.sources import tables
@@ -183,3 +184,11 @@ def review_sample_by_stars(spark: SparkSession, base: str) -> DataFrame:
 def weekly_open_hours(spark: SparkSession, base: str) -> DataFrame:
     """Per loaded business row, weekly opening minutes parsed from its hours texts."""
     return reports.weekly_open_hours(_b(spark, base))
+
+
+def map_tiles(spark: SparkSession, base: str) -> DataFrame:
+    """Businesses per web map tile at every zoom, written so that a map view reads its own part."""
+    path = f"{run_dir(spark, 'map')}/tiles"
+    tiles.write_tiles(tiles.map_tiles(_b(spark, base)), path)
+    return spark.read.parquet(path).select(
+        F.col("zoom").cast("int").alias("zoom"), "x", "y", "business_rows", "distinct_businesses", "avg_latitude", "avg_longitude", "avg_stars")

@@ -9,19 +9,23 @@ the session's shared working folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordsmith.operators import current, dashboard, reports, sessions, sketches
+from recordsmith.operators import current, dashboard, reach, reports, sessions, sketches
 from recordsmith.operators.filters import Filters, filtered
-from recordsmith.plans.ingest import review_fields
-from recordsmith.plans.jobs import Destination
+from recordsmith.operators.validate import BATCH, conform
+from recordsmith.plans.ingest import business_fields, review_fields
+from recordsmith.plans.jobs import Destination, accepted, staged
 from recordsmith.plans.schema import to_struct
 from recordsmith.session import prepare, run_dir, work_dir
 from recordsmith.sources import tables, topic
 from recordsmith.streaming import ingest as stream
-from recordsmith.streaming import live
+from recordsmith.streaming import listings, live, ratings, sinks
+from recordsmith.streaming.live_tables import Kept, LiveTables
 
 MESSAGES = "review_messages"
 
@@ -294,19 +298,67 @@ def approx_monthly_active_users(spark: SparkSession, base: str) -> DataFrame:
 def review_upsert_from_stream(spark: SparkSession, base: str) -> DataFrame:
     """Merge live valid reviews into the deduplicated review table by review id, micro-batch by micro-batch.
 
-    The table starts as the current rows of the loaded history. Each micro-batch adds its winners,
-    and the reviews are resolved by id when the table is read.
+    The table starts as the current rows of the loaded history. Each micro-batch adds its winners, which
+    are then merged into the stored rows, one per review.
     """
     cols = _review_columns(spark, base)
     root = run_dir(spark, "review_upsert")
-    table = f"{root}/review_current"
     start = current.review_candidates(current.review_current(_history_reviews(spark, base), cols), cols, "history")
-    tables.write_batch(start, table, "history")
-    stream.stream_merge(
-        spark, _messages_stream(spark, base), review_fields(spark, base), table,
-        to_candidates=lambda rows: current.review_candidates(rows, cols, "live"),
-        resolve=lambda rows: current.resolve_reviews(rows, cols),
-        checkpoint=f"{root}/checkpoint",
-    )
-    return current.resolve_reviews(tables.read_table(spark, table), cols).select(
-        "review_id", "origin", "stars", "date", "text", "business_id", "user_id")
+    kept = LiveTables(spark, f"{root}/review_current", {"review": Kept(start.schema, lambda rows: current.resolve_reviews(rows, cols))})
+    kept.start({"review": start})
+
+    def merge(rows: DataFrame, batch_id: int) -> None:
+        winners = current.resolve_reviews(current.review_candidates(rows, cols, "live"), cols)
+        kept.apply(batch_id, lambda _: {"review": winners})
+
+    stream.valid_batches(spark, _messages_stream(spark, base), review_fields(spark, base), merge, f"{root}/checkpoint")
+    kept.compact()
+    return kept.stored("review").select("review_id", "origin", "stars", "date", "text", "business_id", "user_id")
+
+
+def live_rating_table(spark: SparkSession, base: str) -> DataFrame:
+    """Reviews and rating per business and month, kept from the topic on top of the loaded history; edits move counts."""
+    root = run_dir(spark, "live_ratings")
+    kept = ratings.rating_tables(spark, f"{root}/ratings")
+    ratings.start_ratings(kept, _history_reviews(spark, base))
+    stream.valid_batches(spark, _messages_stream(spark, base), review_fields(spark, base),
+                         lambda rows, batch_id: ratings.add_reviews(kept, rows, batch_id), f"{root}/checkpoint")
+    kept.compact()
+    return kept.stored("rating").select("*", (F.col("sum_stars") / F.col("reviews")).alias("avg_stars"))
+
+
+#: Ranges of whole months for which the reach of businesses is reported.
+REACH_RANGES = [(dt.date(2010, 1, 1), dt.date(2026, 12, 1)), (dt.date(2019, 7, 1), dt.date(2022, 2, 1)), (dt.date(2026, 10, 1), dt.date(2026, 12, 1))]
+
+
+def reviewer_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct reviewers per business and range of months, from summaries that live reviews extend."""
+    root = run_dir(spark, "reviewer_reach")
+    path = f"{root}/monthly_reviewers"
+    tables.write_batch(reach.monthly_reviewers(_history_reviews(spark, base)), path, "history")
+    stream.valid_batches(spark, _messages_stream(spark, base), review_fields(spark, base),
+                         lambda rows, batch_id: tables.write_batch(reach.monthly_reviewers(rows), path, f"live-{batch_id:012d}"), f"{root}/checkpoint")
+    return reach.reach(tables.read_table(spark, path), REACH_RANGES)
+
+
+def live_reviews_with_business(spark: SparkSession, base: str) -> DataFrame:
+    """Live reviews with their businesses' current listings, both read as one stream on top of the loaded businesses."""
+    root = run_dir(spark, "reviews_with_business")
+    kept = listings.joined_tables(spark, f"{root}/tables")
+    kept.start({"business": listings.current_listings(listings.listings(tables.read_input(spark, base, "business_history"), "history")),
+                "joined": spark.createDataFrame([], listings.JOINED)})
+    of_business, of_review = business_fields(spark, base), review_fields(spark, base)
+    lines = spark.readStream.schema("source_file string, line_no long, value string").option("pathGlobFilter", "business_lines.parquet").parquet(base)
+    feeds = _messages_stream(spark, base).unionByName(lines, allowMissingColumns=True)
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        from_topic = F.col("message_id").isNotNull()
+        reviews = stream.validated_messages(batch.where(from_topic).select("message_id", "data"), of_review)
+        arrived = conform(batch.where(~from_topic).select("source_file", "line_no", "value"), of_business, BATCH)
+        rows = [staged(reviews, "data"), staged(arrived)]
+        listings.join_batch(kept, accepted(rows[0]).select("message_id", "record.*"),
+                            listings.listings(accepted(rows[1]).select("source_file", "line_no", "record.*"), "new"), batch_id)
+
+    sinks.run_until_caught_up(feeds.writeStream.foreachBatch(take), f"{root}/checkpoint")
+    kept.compact()
+    return kept.stored("joined")

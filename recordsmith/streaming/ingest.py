@@ -10,6 +10,8 @@ restarts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,32 +89,18 @@ def stream_errors(messages: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
         "message_id", "publish_time", F.col("error.code").alias("error_code"), F.col("error.path").alias("field_path"))
 
 
-def stream_merge(
+def valid_batches(
     spark: SparkSession,
     messages: DataFrame,
     fields: tuple[Field, ...],
-    table: str,
-    to_candidates,
-    resolve,
+    take: Callable[[DataFrame, int], None],
     checkpoint: str,
     run: bool = True,
 ) -> StreamingQuery | None:
-    """Merge the valid rows of each micro-batch into a table of candidates (update or insert).
-
-    A batch adds its own winners as one partition and rewrites nothing, so neither a crash nor a
-    replay can lose or repeat rows; readers apply ``resolve`` to the table to get one row per key.
-
-    ``to_candidates`` shapes a batch's valid rows like the table's rows; ``resolve`` picks one
-    row per key and must be idempotent, so replaying a batch after a failure changes nothing.
-    """
+    """Hand the valid rows of each micro-batch, with its id, to ``take``, which must bear the same batch twice."""
     prepare(spark)
-    tag = sinks.stream_tag(checkpoint)
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = to_candidates(valid_rows(validated_messages(batch, fields), *CARRY))
-        tables.write_batch(resolve(rows), table, sinks.batch_key(tag, batch_id))
-
-    writer = messages.writeStream.foreachBatch(merge_batch)
+    writer = messages.writeStream.foreachBatch(
+        lambda batch, batch_id: take(valid_rows(validated_messages(batch, fields), *CARRY), batch_id))
     if not run:
         return writer.option("checkpointLocation", checkpoint).start()
     return sinks.run_until_caught_up(writer, checkpoint)

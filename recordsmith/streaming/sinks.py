@@ -2,25 +2,16 @@
 
 Each micro-batch writes its rows as one partition keyed by the stream and the batch id. When a
 batch is replayed after a failure (including a failure between two table writes), its partition
-is overwritten, so no row is added twice. Aggregates in update mode write the changed groups of
-each batch; the table's current value of a group is its row from the latest batch, picked with a
-map-side-combinable ``max`` over ``(batch, row)``.
+is overwritten, so no row is added twice. Tables with one row per key are in ``live_tables``.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from recordsmith.sources import tables
-
-BatchFn = Callable[[DataFrame, int], None]
-
 STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -44,26 +35,6 @@ def batch_key(tag: str, batch_id: int) -> str:
     return f"{tag}-{batch_id:012d}"
 
 
-def changes_sink(path: str, checkpoint: str) -> BatchFn:
-    """A foreachBatch function writing each micro-batch's rows as the batch's own partition."""
-    tag = stream_tag(checkpoint)
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        tables.write_batch(df, path, batch_key(tag, batch_id))
-
-    return write
-
-
-def read_latest(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Current value of each group in a table of per-batch changes; no rows if no batch ever came."""
-    if not tables.exists(spark, path):
-        return spark.createDataFrame([], schema)
-    df = tables.read_table(spark, path, [*schema.names, tables.LOAD_COLUMN], schema)
-    values = [c for c in df.columns if c not in keys and c != tables.LOAD_COLUMN]
-    latest = F.max(F.struct(F.col(tables.LOAD_COLUMN).alias("__batch"), *[F.col(c) for c in values]))
-    return df.groupBy(*keys).agg(latest.alias("__w")).select(*keys, *[F.col("__w")[c].alias(c) for c in values])
-
-
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> StreamingQuery:
     """Process everything available now, then stop; the checkpoint lets a later run continue."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
