@@ -11,14 +11,17 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordsmith.llm.work import map_texts
+from recordsmith.llm.work import map_texts, saved
 
 #: Bytes of the longest context.
 DEPTH = 4
 
-#: Documents of each language that training reads at most, and bytes of the longest of them.
+#: Documents of each language that training reads at most, and characters that it takes of each.
 SAMPLE_DOCUMENTS, SAMPLE_TEXT = 400, 1 << 14
 
+#: Characters that training reads in all; with many languages each has less.
+SAMPLE_TOTAL = 1 << 26
+
 #: Contexts with their next byte whose code lengths a worker remembers.
 REMEMBERED = 1 << 19
 
@@ -117,13 +120,23 @@ class Coder:
 def train(docs: DataFrame) -> dict[str, tuple[Order, ...]]:
     """A context tree for each `lang` of `docs` (doc_id, text, lang); null languages and texts are left out.
 
-    Reads at most `SAMPLE_DOCUMENTS` whole texts of each language, chosen by a hash of their id.
+    Reads `SAMPLE_DOCUMENTS` of each language at most, chosen by a hash of their id, and `SAMPLE_TOTAL`
+    characters in all. Of a text longer than `SAMPLE_TEXT` it takes a piece from a hashed position.
     """
-    usable = docs.where((F.col("lang") != UNKNOWN) & (F.octet_length("text").between(1, SAMPLE_TEXT))).select("doc_id", "lang", "text")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = usable.select("doc_id", "lang").distinct().withColumn("place", place).where(F.col("place") <= SAMPLE_DOCUMENTS)
+    usable = docs.where((F.col("lang") != UNKNOWN) & (F.octet_length("text") > 0))
+    sizes = saved(usable.groupBy("lang").agg(F.count(F.lit(1)).alias("size")), "languages")
+    each = SAMPLE_TOTAL // max(1, sizes.count())
+    length = max(1, min(SAMPLE_TEXT, each))
+    most = min(SAMPLE_DOCUMENTS, max(1, each // length))
+    # About four times as many as are needed are left to rank, however common the language.
+    hashed = F.xxhash64("doc_id")
+    few = usable.select("doc_id", "lang").join(sizes, "lang").where(hashed.cast("double") <= F.lit(-(2.0**63)) + F.lit(2.0**64) * (4 * most) / F.col("size"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(hashed, "doc_id"))
+    chosen = few.select("doc_id", "lang").distinct().withColumn("place", place).where(F.col("place") <= most)
+    begin = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.lit(1), F.char_length("text") - length + 1)).cast("int") + 1
+    pieces = usable.select("doc_id", "lang", F.substr("text", begin, F.lit(length)).alias("text"))
     texts: dict[str, list[bytes]] = {}
-    for lang, text in usable.join(F.broadcast(chosen.drop("place")), ["doc_id", "lang"]).select("lang", "text").collect():
+    for lang, text in pieces.join(F.broadcast(chosen.drop("place")), ["doc_id", "lang"]).select("lang", "text").collect():
         texts.setdefault(lang, []).append(text.lower().encode())
     return {lang: context_tree(sorted(texts[lang])) for lang in sorted(texts)}
 

@@ -86,8 +86,8 @@ URL_RULES = (
 
 
 def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each page allowed or blocked by the URL list, else by its host's reputation under that list."""
-    return reputation.judge(read_input(spark, sf_dir, "pages"), URL_RULES)
+    """Each page allowed or blocked by the URL list, else by how many of its host's pages are noise."""
+    return reputation.judge(read_input(spark, sf_dir, "pages"), URL_RULES, reputation.looks_bad("html"))
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
