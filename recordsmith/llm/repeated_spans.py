@@ -33,9 +33,12 @@ FREQUENT = 16
 
 #: How a run is dealt: with its anchor; so too, for a frequent anchor; with its text; anywhere, being a copy.
 USUAL, HOME, BY_TEXT, COPY = range(4)
-DEALT = f"CASE WHEN deal <= {HOME} THEN anchor WHEN deal = {BY_TEXT} THEN whole ELSE xxhash64(doc, at) END"
+
+#: Runs are shuffled many to a row, in slices of a partition that are looked at one by one.
+SLICES = 16
 
 RUN = "anchor long, whole long, doc long, text_key long, at int, n int, deal byte"
+RECORD = np.dtype([("anchor", "<i8"), ("whole", "<i8"), ("doc", "<i8"), ("text_key", "<i8"), ("at", "<i4"), ("n", "<i4"), ("deal", "i1")])
 SPAN = "doc long, text_key long, at int, n int"
 
 
@@ -101,49 +104,72 @@ def dealing(anchor: np.ndarray, whole: np.ndarray, doc: np.ndarray) -> np.ndarra
     return deal
 
 
-def _runs(length: int):
+def _runs(length: int, places: int):
+    """All runs of the texts, packed by the place that each is dealt to."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text").to_pylist()):
                 if len(text) >= length:
                     anchor, whole, at, n = anchored_runs(text, length)
-                    key = np.full(len(at), xxhash.xxh64_intdigest(text, 42) - (1 << 63), np.int64)
-                    found.append((anchor, whole, np.full(len(at), doc), key, at.astype(np.int32), n.astype(np.int32)))
+                    runs = np.empty(len(at), RECORD)
+                    runs["anchor"], runs["whole"], runs["at"], runs["n"] = anchor, whole, at, n
+                    runs["doc"], runs["text_key"] = doc, xxhash.xxh64_intdigest(text, 42) - (1 << 63)
+                    found.append(runs)
             if found:
-                columns = [np.concatenate(c) for c in zip(*found)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, dealing(*columns[:3]))], names=["anchor", "whole", "doc", "text_key", "at", "n", "deal"])
+                runs = np.concatenate(found)
+                runs["deal"] = dealing(runs["anchor"], runs["whole"], runs["doc"])
+                key = np.select([runs["deal"] <= HOME, runs["deal"] == BY_TEXT], [runs["anchor"], runs["whole"]], runs["doc"] + runs["at"])
+                with np.errstate(over="ignore"):
+                    place = (_mixed(key.view(np.uint64)) % np.uint64(places)).astype(np.int32)
+                order = np.argsort(place, kind="stable")
+                used, begins = np.unique(place[order], return_index=True)
+                offsets = pa.py_buffer((np.r_[begins, len(runs)] * RECORD.itemsize).astype(np.int32))
+                packed_runs = pa.Array.from_buffers(pa.binary(), len(used), [None, offsets, pa.py_buffer(runs[order])])
+                yield pa.RecordBatch.from_arrays([pa.array(used), packed_runs], names=["place", "runs"])
 
     return run
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of runs sorted by (anchor, whole, doc), those that other documents may share.
+def _several(runs: np.ndarray) -> pa.RecordBatch:
+    """Of all runs dealt to one place, those that other documents may share.
 
     `copy` marks a run whose whole text an earlier document has: all its strings are repeats. Other
-    runs pass on when their anchor has several texts and documents or is frequent; at a batch's ends, where
-    that is not known, always.
+    runs pass on when their anchor has several texts and documents or is frequent.
     """
-    before = (None, None, None)
-    for batch in batches:
-        anchor, whole, doc, deal = (batch.column(c).to_numpy() for c in ("anchor", "whole", "doc", "deal"))
-        if not len(anchor):
-            continue
+    order = np.argsort(runs["anchor"])
+    anchor = runs["anchor"][order]
+    same = anchor[1:] == anchor[:-1]
+    runs = runs[order[np.r_[False, same] | np.r_[same, False] | (runs["deal"][order] > USUAL)]]
+    runs = runs[np.lexsort((runs["doc"], runs["whole"], runs["anchor"]))]
+    if len(runs):
+        anchor, whole, doc = (np.ascontiguousarray(runs[c]) for c in ("anchor", "whole", "doc"))
         new_anchor = np.r_[True, anchor[1:] != anchor[:-1]]
         new_text = new_anchor | np.r_[True, whole[1:] != whole[:-1]]
-        first = doc[np.flatnonzero(new_text)]
-        if before[:2] == (anchor[0], whole[0]):
-            first[0] = before[2]
-        first = first[np.cumsum(new_text) - 1]
-        group = np.cumsum(new_anchor) - 1
-        begins = np.flatnonzero(new_anchor)
+        begins, group = np.flatnonzero(new_anchor), np.cumsum(new_anchor) - 1
         several = (np.bincount(group, new_text) > 1) & (np.minimum.reduceat(doc, begins) < np.maximum.reduceat(doc, begins))
-        several |= np.maximum.reduceat(deal, begins) > USUAL
-        several[[0, -1]] = True
-        copy = (doc > first) | (deal == COPY)
+        several |= np.maximum.reduceat(runs["deal"], begins) > USUAL
+        copy = (doc > doc[np.flatnonzero(new_text)][np.cumsum(new_text) - 1]) | (runs["deal"] == COPY)
         keep = copy | several[group]
-        before = (anchor[-1], whole[-1], first[-1])
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(copy)], names=[*batch.schema.names, "copy"]).filter(pa.array(keep))
+        runs, copy = runs[keep], copy[keep]
+    else:
+        copy = np.zeros(0, bool)
+    return pa.RecordBatch.from_arrays([*[pa.array(np.ascontiguousarray(runs[c])) for c in RECORD.names], pa.array(copy)], names=[*RECORD.names, "copy"])
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Looks at the runs of one place after another; rows are sorted by place."""
+    held, at = [], None
+    for batch in batches:
+        for place, runs in zip(batch.column("place").to_pylist(), batch.column("runs").to_pylist()):
+            if place != at and held:
+                yield _several(np.frombuffer(b"".join(held), RECORD))
+                held = []
+            at = place
+            held.append(runs)
+    if held:
+        yield _several(np.frombuffer(b"".join(held), RECORD))
 
 
 def transform(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -326,9 +352,9 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     n = partitions(docs)
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc")
     texts = docs.where(F.octet_length("text") >= length).select(order, F.col("text").cast("binary").alias("text"))
-    runs = batched(texts).mapInArrow(_runs(length), RUN)
-    dealt = runs.repartition(n, F.expr(DEALT)).sortWithinPartitions("anchor", "whole", "doc")
-    shared = saved(dealt.mapInArrow(_shared, f"{RUN}, copy boolean"), "shared")
+    runs = batched(texts).mapInArrow(_runs(length, n * SLICES), "place int, runs binary")
+    dealt = runs.repartitionById(n, F.expr(f"cast(place div {SLICES} as int)")).sortWithinPartitions("place")
+    shared = saved(batched(dealt).mapInArrow(_shared, f"{RUN}, copy boolean"), "shared")
     # Of equal texts only the earliest is compared with other texts of its anchor.
     left = shared.where("not copy")
     # An anchor is heavy with over a thousandth of these runs, so there are below a thousand, if they are too long to merge at once.
