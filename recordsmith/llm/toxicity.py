@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from recordsmith.llm.work import batched, map_texts, slices
 
-#: Labelled documents of each class that training reads at most, and bytes of the longest of them.
+#: Labelled documents of each class that training reads at most, and characters that it takes of each.
 SAMPLE_DOCUMENTS = 3000
 SAMPLE_TEXT = 1 << 15
 
@@ -127,21 +127,25 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     """Learn from the texts of `docs` (doc_id, text) that `labels` (doc_id, toxic 0/1) marks.
 
     Reads at most `SAMPLE_DOCUMENTS` documents of each class, chosen by a hash of their id, so what
-    is broadcast and collected is bounded. Null labels are left out; of several labels of one
+    is broadcast and collected is bounded; of a text longer than `SAMPLE_TEXT` it takes a piece from a hashed
+    position. Half of the texts make the dictionaries, the other half
+    sets the weights. Null labels are left out; of several labels of one
     document the largest counts. Without examples of both classes no text is called toxic.
     """
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS) for c in (0, 1)]
-    whole = docs.where(F.octet_length("text") <= SAMPLE_TEXT).select("doc_id", F.col("text").cast("binary").alias("text"))
-    found = whole.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("toxic", "text").collect()
+    begin = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.lit(1), F.char_length("text") - SAMPLE_TEXT + 1)).cast("int") + 1
+    pieces = docs.where("text is not null").select("doc_id", F.substr("text", begin, F.lit(SAMPLE_TEXT)).cast("binary").alias("text"))
+    found = pieces.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("toxic", "text").collect()
     texts = [sorted(bytes(t) for label, t in found if label == c) for c in (0, 1)]
     if not texts[0] or not texts[1]:
         return Model(b"", b"", (-5.0, 0.0, 0.0, 0.0, 0.0))
-    ordinary, toxic = _dictionaries(texts[1], texts[0])
-    w = _fit(_features(texts[0] + texts[1], [_compressor(ordinary), _compressor(toxic)]), np.repeat([0.0, 1.0], [len(t) for t in texts]))
+    ordinary, toxic = _dictionaries(texts[1][::2], texts[0][::2])
+    others = [some[1::2] or some for some in texts]
+    w = _fit(_features(others[0] + others[1], [_compressor(ordinary), _compressor(toxic)]), np.repeat([0.0, 1.0], [len(t) for t in others]))
     # Classes are sampled alike; the constant goes back to their true ratio.
     counts = dict(known.groupBy("toxic").count().collect())
-    shift = math.log(counts[1] / counts[0]) - math.log(len(texts[1]) / len(texts[0]))
+    shift = math.log(counts[1] / counts[0]) - math.log(len(others[1]) / len(others[0]))
     return Model(ordinary, toxic, (w[0] + shift, *w[1:]))
 
 

@@ -1,5 +1,7 @@
 """Toxicity on documents held out of training."""
 
+import random
+
 from recordsmith.llm import queries, toxicity
 
 
@@ -26,3 +28,18 @@ def test_odd_rows(spark):
     untrained = toxicity.train(docs, labels.where("toxic = 0"))
     assert toxicity.keep_clean(docs, untrained).count() == len(rows)
     assert toxicity.score(docs.where("false"), model).count() == 0
+
+
+def test_long_documents_only(spark):
+    """Made-up insults in ever new surroundings; all labelled texts are longer than what training reads of one."""
+    pick = random.Random(1)
+    syllables = ["ba", "de", "ri", "mo", "tu", "len", "sor", "vi"]
+
+    def text(words):
+        return " ".join(pick.choice(words) if pick.random() < 0.2 else "".join(pick.choices(syllables, k=pick.randrange(1, 5))) for _ in range(7000))
+
+    docs = spark.createDataFrame([(i, text(["idiot", "stupid", "moron"] if i % 2 else ["house", "river", "garden"])) for i in range(40)], "doc_id long, text string")
+    assert docs.where(f"length(text) <= {toxicity.SAMPLE_TEXT}").count() == 0
+    model = toxicity.train(docs, spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id long, toxic int"))
+    scores = {r.doc_id: r.score for r in toxicity.score(docs, model).collect()}
+    assert all((scores[i] > 0.5) == bool(i % 2) for i in range(30, 40))
