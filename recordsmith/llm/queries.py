@@ -49,12 +49,12 @@ def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mixing.mix(read_input(spark, sf_dir, "documents")).drop("text_key", "source")
 
 
-def digests_of_tokens(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Token count of each document, and digests of its ids and of the bytes they decode to."""
+def digests_of_tokens(docs: DataFrame, rank_file: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Token count of each document, and digests of its ids and of the bytes they decode to; `keep` may name ids and bytes."""
     coded = byte_pairs.decode(byte_pairs.encode(docs, rank_file), rank_file)
     return coded.select(
         "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("bytes", 256).alias("decoded_sha256"))
+        F.sha2("bytes", 256).alias("decoded_sha256"), *keep)
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
