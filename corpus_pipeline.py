@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and digests of all documents of the mix, repeats included."""
-    return queries.digests_of_tokens(docs, queries.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    """Token ids (little-endian 32-bit numbers) of all documents of the mix, repeats included, with counts and digests."""
+    return queries.digests_of_tokens(docs, queries.tokenizer_file("byte_bpe_multi_50k.tiktoken"), keep=("ids",))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
