@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordsmith.operators import current, reports, sketches, tiles
+from recordsmith.operators import current, reports, sketches, tiles, words
 from recordsmith.operators.filters import Filters
-from recordsmith.session import run_dir
+from recordsmith.session import run_dir, work_dir
 from recordsmith.sources import tables
 
 
@@ -192,3 +192,9 @@ def map_tiles(spark: SparkSession, base: str) -> DataFrame:
     tiles.write_tiles(tiles.map_tiles(_b(spark, base)), path)
     return spark.read.parquet(path).select(
         F.col("zoom").cast("int").alias("zoom"), "x", "y", "business_rows", "distinct_businesses", "avg_latitude", "avg_longitude", "avg_stars")
+
+
+def often_mentioned_words(spark: SparkSession, base: str) -> DataFrame:
+    """For each business, the ten words that set its loaded reviews apart from those of other businesses."""
+    work_dir(spark)
+    return words.distinctive_words(_r(spark, base), top=10)

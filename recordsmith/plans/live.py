@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordsmith.operators import current, dashboard, reach, reports, sessions, sketches
+from recordsmith.operators import current, dashboard, reach, reports, rings, sessions, sketches
 from recordsmith.operators.filters import Filters, filtered
 from recordsmith.operators.validate import BATCH, conform
 from recordsmith.plans.ingest import business_fields, review_fields
@@ -362,3 +362,11 @@ def live_reviews_with_business(spark: SparkSession, base: str) -> DataFrame:
     sinks.run_until_caught_up(feeds.writeStream.foreachBatch(take), f"{root}/checkpoint")
     kept.compact()
     return kept.stored("joined")
+
+
+def copied_review_rings(spark: SparkSession, base: str) -> DataFrame:
+    """Rings of reviewers connected by posting the same texts of 50 characters or more, in loaded or live reviews."""
+    work_dir(spark)
+    loaded = tables.read_input(spark, base, "review_history").select("user_id", "text")
+    live = live_valid_table(spark, base, dedup=True).select("user_id", "text")
+    return rings.copied_text_rings(loaded.unionByName(live), shortest=50)
