@@ -1,8 +1,9 @@
 """Repeated passages by merging Burrows-Wheeler transforms of text shards.
 
 A string of `length` bytes that two documents share has the same least 20-byte hash, its anchor, in
-both. So text is dealt by anchor: all occurrences of a string meet in one place, where the transforms
-of bounded shards are merged, and text whose anchor no other document has never gets there.
+both, and the same bytes before or after it. So text is dealt by anchor: all occurrences of a string
+meet in one place, where the transforms of bounded shards are merged, and text that no other document
+has with its anchor and the bytes beside it never gets there.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordsmith.llm.work import batched, map_texts, partitions, saved
+from recordsmith.llm.work import SLICE_BYTES, batched, map_texts, partitions, saved
 
 #: Bytes of an anchor. Shorter ones are shared by chance more often, longer ones cut text into more runs.
 ANCHOR = 20
@@ -28,6 +29,9 @@ SHARD, BLOCK = 1 << 16, 1 << 18
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BYTES = np.random.default_rng(2).integers(0, 1 << 63, 256, np.uint64)
 
+#: Bytes of joined texts in which runs are looked for at once.
+PIECE = 1 << 17
+
 #: Runs of one anchor in a batch of texts from which on they are dealt apart.
 FREQUENT = 16
 
@@ -37,8 +41,10 @@ USUAL, HOME, BY_TEXT, COPY = range(4)
 #: Runs are shuffled many to a row, in slices of a partition that are looked at one by one.
 SLICES = 16
 
-RUN = "anchor long, whole long, doc long, text_key long, at int, n int, deal byte"
-RECORD = np.dtype([("anchor", "<i8"), ("whole", "<i8"), ("doc", "<i8"), ("text_key", "<i8"), ("at", "<i4"), ("n", "<i4"), ("deal", "i1")])
+#: `anchor` ends in the hash of what stands before the anchor, `whole` begins with that of what stands after it.
+#: The narrow numbers stand between `doc`'s leading zeros and each other's, which compresses well.
+RECORD = np.dtype([("anchor", "<u8"), ("whole", "<u8"), ("text_key", "<i8"), ("doc", "<i8"), ("n", ">i4"), ("at", "<i4"), ("early", ">i4"), ("deal", "i1")])
+RUN = "anchor long, doc long, text_key long, at int, n int, deal byte, copy boolean"
 SPAN = "doc long, text_key long, at int, n int"
 
 
@@ -47,39 +53,74 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _hashes(data: np.ndarray, sizes: tuple[int, ...]) -> list[np.ndarray]:
-    """Rolling hashes of all strings of each size, by joining hashes of powers of two."""
-    power, hashed, factor, out = 1, BYTES[data], BASE, [None] * len(sizes)
-    shift = [np.uint64(1)] * len(sizes)
-    while power <= max(sizes):
-        for i, size in enumerate(sizes):
-            if size & power:
-                # The part of this power stands before the smaller powers already joined.
-                done = size & (power - 1)
-                tail = out[i]
-                head = hashed if tail is None else hashed[: len(data) - power - done + 1] * shift[i] + tail[power : power + len(data) - power - done + 1]
-                out[i], shift[i] = head, shift[i] * factor
-        hashed = hashed[: len(hashed) - power] * factor + hashed[power:] if len(hashed) > power else hashed[:0]
-        factor, power = factor * factor, power * 2
+def _hashes(data: np.ndarray) -> np.ndarray:
+    """Rolling hashes of all strings of `ANCHOR` bytes, by joining hashes of 1, 2, 4, 8 and 16 bytes."""
+    hashed, factor, made = BYTES[data], BASE, {}
+    for size in (1, 2, 4, 8):
+        joined = hashed[:-size] * factor
+        joined += hashed[size:]
+        made[2 * size] = hashed = joined
+        factor = factor * factor
+    out = hashed[:-4] * (BASE * BASE * BASE * BASE)
+    out += made[4][16:]
     return out
 
 
-def anchored_runs(text: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of begins of `length`-byte strings with one anchor: anchor, hash of the run's text, first begin, number."""
+def anchored_runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of begins of `length`-byte strings with one anchor, in joined texts that end at `ends`.
+
+    Returns for each run: anchor, hash of the run's text, hashes of what stands before and after the
+    anchor, first begin, number of begins, and how many of them are early. All strings of the early
+    begins hold the bytes of the hash before the anchor, all others those of the hash after it. So
+    strings can only be equal if that hash is too. A string that has its least hash at several places,
+    as periodic text does, counts as early and has 0 for what stands before.
+    """
+    window, total = length - ANCHOR + 1, len(data) - length + 1
+    half = window // 2
     with np.errstate(over="ignore"):
-        short, full = _hashes(np.frombuffer(text, np.uint8), (ANCHOR, length))
-        least, width, size = _mixed(short), 1, length - ANCHOR + 1
-        while width * 2 <= size:
+        short = _mixed(_hashes(data))
+        rank = (short >> np.uint64(32)).astype(np.uint32)
+        least, width = rank, 1
+        while width * 2 <= window:
             least, width = np.minimum(least[:-width], least[width:]), width * 2
-        least = np.minimum(least[: len(full)], least[size - width : size - width + len(full)])
-        begins = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-        counts = np.diff(np.r_[begins, len(least)])
-        # In periodic text runs are long; cut so that the first and last string of each cover it.
-        parts = -(-counts // length)
-        first = np.repeat(begins, parts) + length * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
-        n = np.minimum(length, np.repeat(begins + counts, parts) - first)
-        whole = _mixed(full[first] * BASE + _mixed(full[first + n - 1]) + n.astype(np.uint64))
-    return least[first].view(np.int64), whole.view(np.int64), first, n
+        least = np.minimum(least[:total], least[window - width : window - width + total])
+        inside = np.ones(total, bool)
+        inside[(ends[:-1, None] - np.arange(1, length)).ravel()] = False
+        begins = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (inside[1:] != inside[:-1])])
+        n = np.diff(np.r_[begins, total])
+        first, n = begins[inside[begins]], n[inside[begins]]
+
+        forward, backward = (np.lib.stride_tricks.sliding_window_view(r, window) for r in (rank, rank[::-1].copy()))
+
+        def places(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """The first place of the least hash in strings that begin at `a`, and the last one in those at `b`."""
+            return a + forward[a].argmin(1), b + window - 1 - backward[total - 1 - b].argmin(1)
+
+        at, other = places(first, first + n - 1)
+        alone = at == other
+        if not alone.all():
+            size = n[~alone]
+            owner = np.repeat(np.arange(len(size)), size)
+            each = np.arange(len(owner)) + np.repeat(first[~alone] - np.cumsum(size) + size, size)
+            place, other = places(each, each)
+            place[place != other] = -1
+            begins = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (owner[1:] != owner[:-1])])
+            counts = np.diff(np.r_[begins, len(each)])
+            # In periodic text runs are long; no other run has more than `window` begins.
+            parts = -(-counts // window)
+            cut = window * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+            begins, counts = np.repeat(begins, parts), np.minimum(window, np.repeat(counts, parts) - cut)
+            first, n, at = (np.r_[x[alone], y] for x, y in ((first, each[begins] + cut), (n, counts), (at, place[begins])))
+        periodic = at < 0
+        early = np.where(periodic, n, np.clip(at - half - first + 1, 0, n))
+        anchor = np.where(periodic, _mixed(least[first].astype(np.uint64) * BASE), short[at])
+        stop = first + n - 1 + length - ANCHOR
+        whole = n.astype(np.uint64)
+        for step in range(0, window - 1 + length, ANCHOR):
+            whole = _mixed(whole * BASE + short[np.minimum(first + step, stop)])
+        before = np.where(periodic, 0, rank[np.maximum(at - half, 0)])
+        after = rank[np.minimum(at + window - half, len(rank) - 1)]
+    return anchor, whole, before, after, first, n, early
 
 
 def dealing(anchor: np.ndarray, whole: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -104,25 +145,49 @@ def dealing(anchor: np.ndarray, whole: np.ndarray, doc: np.ndarray) -> np.ndarra
     return deal
 
 
+def _pieces(texts: list[bytes], length: int) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
+    """Texts in groups of about `PIECE` bytes: their numbers, begins and bytes. Longer ones are cut, so that no string is lost."""
+    which, begins, parts, size = [], [], [], 0
+    for i, text in enumerate(texts):
+        for begin in range(0, len(text) - length + 1, PIECE):
+            part = text[begin : begin + PIECE + length - 1]
+            which.append(i)
+            begins.append(begin)
+            parts.append(part)
+            size += len(part)
+            if size >= PIECE:
+                yield which, begins, parts
+                which, begins, parts, size = [], [], [], 0
+    if parts:
+        yield which, begins, parts
+
+
 def _runs(length: int, places: int):
     """All runs of the texts, packed by the place that each is dealt to."""
+    low = np.uint64(32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text").to_pylist()):
-                if len(text) >= length:
-                    anchor, whole, at, n = anchored_runs(text, length)
-                    runs = np.empty(len(at), RECORD)
-                    runs["anchor"], runs["whole"], runs["at"], runs["n"] = anchor, whole, at, n
-                    runs["doc"], runs["text_key"] = doc, xxhash.xxh64_intdigest(text, 42) - (1 << 63)
-                    found.append(runs)
+            texts, docs, found = batch.column("text").to_pylist(), batch.column("doc").to_numpy(), []
+            keys = np.array([xxhash.xxh64_intdigest(t, 42) - (1 << 63) for t in texts], np.int64)
+            for which, begins, parts in _pieces(texts, length):
+                ends = np.cumsum([len(p) for p in parts])
+                anchor, whole, before, after, first, n, early = anchored_runs(np.frombuffer(b"".join(parts), np.uint8), ends, length)
+                part = np.searchsorted(ends, first, "right")
+                runs, text = np.empty(len(first), RECORD), np.array(which)[part]
+                runs["at"] = first + (np.array(begins) - ends + [len(p) for p in parts])[part]
+                runs["doc"], runs["text_key"], runs["n"], runs["early"] = docs[text], keys[text], n, early
+                # A run without early begins, or with no others, has more of the hash of its text instead.
+                runs["anchor"] = anchor << low | np.where(early > 0, before, whole & np.uint64(0xFFFFFFFF))
+                runs["whole"] = np.where(early < n, after, whole & np.uint64(0xFFFFFFFF)) << low | whole >> low
+                found.append((runs, anchor, whole))
             if found:
-                runs = np.concatenate(found)
-                runs["deal"] = dealing(runs["anchor"], runs["whole"], runs["doc"])
-                key = np.select([runs["deal"] <= HOME, runs["deal"] == BY_TEXT], [runs["anchor"], runs["whole"]], runs["doc"] + runs["at"])
+                runs, anchor, whole = (np.concatenate(x) for x in zip(*found))
+                runs = runs.astype(RECORD)  # joining changes the order of bytes
+                runs["deal"] = dealing(anchor, whole, runs["doc"])
+                key = np.select([runs["deal"] <= HOME, runs["deal"] == BY_TEXT], [anchor, whole], (runs["doc"] + runs["at"]).view(np.uint64))
                 with np.errstate(over="ignore"):
-                    place = (_mixed(key.view(np.uint64)) % np.uint64(places)).astype(np.int32)
+                    place = (_mixed(key) % np.uint64(places)).astype(np.int32)
                 order = np.argsort(place, kind="stable")
                 used, begins = np.unique(place[order], return_index=True)
                 offsets = pa.py_buffer((np.r_[begins, len(runs)] * RECORD.itemsize).astype(np.int32))
@@ -135,27 +200,40 @@ def _runs(length: int, places: int):
 def _several(runs: np.ndarray) -> pa.RecordBatch:
     """Of all runs dealt to one place, those that other documents may share.
 
-    `copy` marks a run whose whole text an earlier document has: all its strings are repeats. Other
-    runs pass on when their anchor has several texts and documents or is frequent.
+    `copy` marks a run whose whole text an earlier document has: all its strings are repeats. Of the
+    other runs, the early and the late begins pass on apart, each with an anchor of its own, when
+    several documents have that anchor or it is frequent.
     """
-    order = np.argsort(runs["anchor"])
-    anchor = runs["anchor"][order]
-    same = anchor[1:] == anchor[:-1]
+    low, mask = np.uint64(32), np.uint64(0xFFFFFFFF)
+    anchor = (runs["anchor"] >> low).astype(np.uint32)
+    order = np.argsort(anchor)
+    same = anchor[order[1:]] == anchor[order[:-1]]
     runs = runs[order[np.r_[False, same] | np.r_[same, False] | (runs["deal"][order] > USUAL)]]
     runs = runs[np.lexsort((runs["doc"], runs["whole"], runs["anchor"]))]
+    anchor, whole, doc, deal = (np.ascontiguousarray(runs[c]) for c in ("anchor", "whole", "doc", "deal"))
+    n, early = runs["n"].astype(np.int32), runs["early"].astype(np.int32)
+    copy, often = np.zeros(len(runs), bool), np.zeros(len(runs), bool)
     if len(runs):
-        anchor, whole, doc = (np.ascontiguousarray(runs[c]) for c in ("anchor", "whole", "doc"))
-        new_anchor = np.r_[True, anchor[1:] != anchor[:-1]]
-        new_text = new_anchor | np.r_[True, whole[1:] != whole[:-1]]
-        begins, group = np.flatnonzero(new_anchor), np.cumsum(new_anchor) - 1
-        several = (np.bincount(group, new_text) > 1) & (np.minimum.reduceat(doc, begins) < np.maximum.reduceat(doc, begins))
-        several |= np.maximum.reduceat(runs["deal"], begins) > USUAL
-        copy = (doc > doc[np.flatnonzero(new_text)][np.cumsum(new_text) - 1]) | (runs["deal"] == COPY)
-        keep = copy | several[group]
-        runs, copy = runs[keep], copy[keep]
-    else:
-        copy = np.zeros(0, bool)
-    return pa.RecordBatch.from_arrays([*[pa.array(np.ascontiguousarray(runs[c])) for c in RECORD.names], pa.array(copy)], names=[*RECORD.names, "copy"])
+        new_text = np.r_[True, (anchor[1:] != anchor[:-1]) | (whole[1:] != whole[:-1])]
+        copy = (doc > doc[np.flatnonzero(new_text)][np.cumsum(new_text) - 1]) | (deal == COPY)
+        new_anchor = np.r_[True, anchor[1:] >> low != anchor[:-1] >> low]
+        often = (np.maximum.reduceat(deal, np.flatnonzero(new_anchor)) > USUAL)[np.cumsum(new_anchor) - 1]
+    first, last = np.flatnonzero(~copy & (early > 0)), np.flatnonzero(~copy & (early < n))
+    run = np.r_[first, last]
+    key = np.r_[anchor[first], anchor[last] & ~mask | whole[last] >> low]
+    skip, count = np.r_[np.zeros(len(first), np.int32), early[last]], np.r_[early[first], n[last] - early[last]]
+    if len(run):
+        order = np.lexsort((doc[run], key))
+        run, key, skip, count = run[order], key[order], skip[order], count[order]
+        new = np.r_[True, key[1:] != key[:-1]]
+        begins, own = np.flatnonzero(new), doc[run]
+        keep = (np.minimum.reduceat(own, begins) < np.maximum.reduceat(own, begins))[np.cumsum(new) - 1] | often[run]
+        run, key, skip, count = run[keep], key[keep], skip[keep], count[keep]
+    copies = np.flatnonzero(copy)
+    chosen = np.r_[copies, run]
+    columns = [np.r_[anchor[copies], key].view(np.int64), doc[chosen], runs["text_key"][chosen], runs["at"][chosen] + np.r_[np.zeros(len(copies), np.int32), skip],
+               np.r_[n[copies], count], deal[chosen], np.arange(len(chosen)) < len(copies)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "doc", "text_key", "at", "n", "deal", "copy"])
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,8 +311,8 @@ def interleave(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.nda
     return source, interval
 
 
-def repeats(strings: list[bytes], docs: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each string, which of its `length`-byte substrings a string of an earlier document has too."""
+def repeats(strings: list[bytes], docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of `length`-byte substrings that a string of an earlier document has too: string, first begin in it, number."""
     sizes = np.array([len(s) for s in strings])
     begins = np.cumsum(sizes + 1) - sizes - 1
     text = np.zeros(int(sizes.sum()) + len(strings), np.uint8)
@@ -257,23 +335,47 @@ def repeats(strings: list[bytes], docs: np.ndarray, length: int) -> list[np.ndar
         starts = np.flatnonzero(np.r_[True, interval[1:] != interval[:-1]])
         least = np.repeat(np.minimum.reduceat(own, starts), np.diff(np.r_[starts, len(own)]))
         earlier[suffix] = least < own
-    return [earlier[b : b + max(0, s - length + 1)] for b, s in zip(begins, sizes)]
+    # No run goes on into the next string, as no substring begins at the last bytes of one.
+    edges = np.flatnonzero(np.diff(np.r_[False, earlier, False]))
+    first = edges[::2]
+    return owner[first], first - begins[owner[first]], edges[1::2] - first
+
+
+def _with_runs(batch: pa.RecordBatch, *fields: str) -> Iterator[tuple]:
+    """For each row its number and, from its list `runs` (null: empty), the values of each field."""
+    runs = batch.column("runs")
+    ends = np.cumsum(runs.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+    values = runs.flatten()
+    columns = [values.field(f).to_numpy(zero_copy_only=False).tolist() for f in fields]
+    for i, (begin, end) in enumerate(zip([0, *ends], ends)):
+        yield i, *(c[begin:end] for c in columns)
 
 
 def _strings(length: int):
     """Cut the texts of open runs out of their documents; a text that a document repeats comes once, with all its places."""
+    kinds = {"anchor": pa.int64(), "heavy": pa.bool_(), "doc": pa.int64(), "text_key": pa.int64(), "at": pa.list_(pa.int32()), "string": pa.binary()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
+
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds.values())], names=list(kinds))
+
         for batch in batches:
-            for row in batch.to_pylist():
-                text, places = unpack.decompress(row["packed"]), {}
-                for run in row["runs"]:
-                    string = text[run["at"] : run["at"] + run["n"] + length - 1]
-                    places.setdefault((run["anchor"], run["heavy"], string), []).append(run["at"])
-                yield pa.RecordBatch.from_pydict({
-                    "anchor": [a for a, _, _ in places], "heavy": pa.array([h for _, h, _ in places], pa.bool_()), "doc": [row["doc"]] * len(places), "text_key": [row["text_key"]] * len(places),
-                    "at": pa.array(places.values(), pa.list_(pa.int32())), "string": [s for _, _, s in places]})
+            docs, keys, texts = (batch.column(c).to_pylist() for c in ("doc", "text_key", "packed"))
+            rows, size = [], 0
+            for i, *runs in _with_runs(batch, "anchor", "heavy", "at", "n"):
+                text, places = unpack.decompress(texts[i]), {}
+                for anchor, heavy, at, n in zip(*runs):
+                    places.setdefault((anchor, heavy, text[at : at + n + length - 1]), []).append(at)
+                for (anchor, heavy, string), found in places.items():
+                    rows.append((anchor, heavy, docs[i], keys[i], found, string))
+                    size += len(string)
+                if size > SLICE_BYTES:
+                    yield batch_of(rows)
+                    rows, size = [], 0
+            if rows:
+                yield batch_of(rows)
 
     return run
 
@@ -289,9 +391,9 @@ def _merge(length: int):
         def settled(rows: list[tuple]) -> pa.RecordBatch:
             out = []
             if len(rows) > 1:
-                for (_, _, doc, key, places, _), found in zip(rows, repeats([r[-1] for r in rows], np.array([r[2] for r in rows]), length)):
-                    edges = np.flatnonzero(np.diff(np.r_[False, found, False]))
-                    out += [(doc, key, at + a, b - a, None) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()) for at in places]
+                for i, begin, n in zip(*(x.tolist() for x in repeats([r[-1] for r in rows], np.array([r[2] for r in rows]), length))):
+                    _, _, doc, key, places, _ = rows[i]
+                    out += [(doc, key, at + begin, n, None) for at in places]
             return batch_of(out)
 
         def whole(rows: list[tuple]) -> pa.RecordBatch:
@@ -331,17 +433,18 @@ def _strip(length: int):
 
         unpack = zstandard.ZstdDecompressor()
         for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                text, end, kept, spans = unpack.decompress(row["packed"]), 0, [], 0
-                for at, stop in sorted((r["at"], r["at"] + r["n"] + length - 1) for r in row["runs"] or ()):
+            rows, ids, texts = [], batch.column("doc_id").to_pylist(), batch.column("packed").to_pylist()
+            for i, begins, counts in _with_runs(batch, "at", "n"):
+                text, end, kept, spans = unpack.decompress(texts[i]), 0, [], 0
+                for at, n in sorted(zip(begins, counts)):
+                    stop = at + n + length - 1
                     if at > end or not spans:
                         kept.append(text[end:at])
                         spans += 1
                     end = max(end, stop)
                 kept.append(text[end:])
                 left = b"".join(kept)
-                rows.append({"doc_id": row["doc_id"], "n_bytes": len(text), "n_removed": len(text) - len(left), "n_spans": spans, "kept_sha256": hashlib.sha256(left).hexdigest()})
+                rows.append({"doc_id": ids[i], "n_bytes": len(text), "n_removed": len(text) - len(left), "n_spans": spans, "kept_sha256": hashlib.sha256(left).hexdigest()})
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())]))
 
     return run
@@ -354,7 +457,7 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     texts = docs.where(F.octet_length("text") >= length).select(order, F.col("text").cast("binary").alias("text"))
     runs = batched(texts).mapInArrow(_runs(length, n * SLICES), "place int, runs binary")
     dealt = runs.repartitionById(n, F.expr(f"cast(place div {SLICES} as int)")).sortWithinPartitions("place")
-    shared = saved(batched(dealt).mapInArrow(_shared, f"{RUN}, copy boolean"), "shared")
+    shared = saved(batched(dealt).mapInArrow(_shared, RUN), "shared")
     # Of equal texts only the earliest is compared with other texts of its anchor.
     left = shared.where("not copy")
     # An anchor is heavy with over a thousandth of these runs, so there are below a thousand, if they are too long to merge at once.

@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from recordsmith.llm import repeated_spans
@@ -79,6 +80,42 @@ def test_dealing_leaves_one_run_at_the_anchor_and_settles_copies():
     assert (deal == repeated_spans.COPY).sum() == 36 and (deal[40:] == repeated_spans.USUAL).all()
 
 
+def runs_of(texts, length=50):
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), pa.array(texts, pa.binary())], names=["doc", "text"])
+    return list(repeated_spans._runs(length, 1)(iter([batch])))
+
+
+def test_short_common_phrases_are_not_merged():
+    """Made-up texts that share 30 bytes, less than a passage, and two that share a passage."""
+    pick = random.Random(3)
+    texts = ["".join(pick.choice("abcdefgh ") for _ in range(90)) + " in the middle of the night, " + "".join(pick.choice("abcdefgh ") for _ in range(90)) for _ in range(12)]
+    texts = [t.encode() for t in texts]
+    assert sum(b.num_rows for b in repeated_spans._shared(iter(runs_of(texts)))) == 0
+    found = [r for b in repeated_spans._shared(iter(runs_of([*texts, b"xyz" + texts[4][20:75]]))) for r in b.to_pylist()]
+    assert {r["doc"] for r in found} == {4, 12}
+
+
+@pytest.mark.parametrize("piece", [70, 1 << 17])
+@pytest.mark.parametrize("length", [50, 33])
+def test_equal_strings_are_dealt_alike(monkeypatch, piece, length):
+    """Made-up texts, some periodic; long texts are looked at in pieces."""
+    monkeypatch.setattr(repeated_spans, "PIECE", piece)
+    pick = random.Random(5)
+    common = "".join(pick.choice("abcdefgh ") for _ in range(200))
+    texts = [common[i * 9 :] + "ab" * (20 + i) + common[: 80 + i] for i in range(8)] + ["a" * 300, "b" + "a" * 60, "nineteen bytes long" * 12, common[3:40], ""]
+    texts = [t.encode() for t in texts]
+    runs = np.frombuffer(b"".join(r for b in runs_of(texts, length) for r in b.column("runs").to_pylist()), repeated_spans.RECORD)
+    seen, begins = {}, []
+    for r in runs:
+        for i in range(r["n"]):
+            at = int(r["at"]) + i
+            begins.append((int(r["doc"]), at))
+            beside = int(r["anchor"]) & 0xFFFFFFFF if i < r["early"] else int(r["whole"]) >> 32
+            key = int(r["anchor"]) >> 32, bool(i < r["early"]), beside
+            assert seen.setdefault(texts[r["doc"]][at : at + length], key) == key
+    assert sorted(begins) == [(d, i) for d, t in enumerate(texts) for i in range(len(t) - length + 1)]
+
+
 @pytest.mark.parametrize("depth", [12, 11])
 def test_merged_transforms_sort_all_suffixes(depth):
     pick = np.random.default_rng(1)
